@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from lakeload.operators.catalog import LakeTable, read_back
 from lakeload.operators.writes import (
     write_bulk_insert,
+    write_delete,
     write_insert,
     write_overwrite_partitions,
     write_overwrite_table,
+    write_upsert,
 )
 from lakeload.plans.pipeline import TableSpec, ingest_table
 from lakeload.session import new_lake_dir
@@ -105,3 +107,31 @@ def lineitem_bulk_insert(spark: SparkSession, tables_dir: str, max_rows_per_file
 
 
 LINEITEM_BULK_INSERT_SQL = "SELECT * FROM lineitem"
+
+
+def change_feed_totals(
+    spark: SparkSession, initial: DataFrame, changes: DataFrame, delete_keys: DataFrame
+) -> DataFrame:
+    """Load a keyed order table, upsert a change batch into it, delete keys, and
+    total the final table by status.
+
+    The table is keyed by o_orderkey, ordered by ``seq`` and partitioned by
+    o_orderstatus, so a change of status moves the row to another partition and a
+    change with a smaller ``seq`` than the stored row loses.
+    """
+    table = LakeTable(
+        path=f"{new_lake_dir(spark, 'orders_changes')}/orders",
+        name="orders_changes",
+        database=DATABASE,
+        keys=("o_orderkey",),
+        order_by=("seq",),
+        partition_by=("o_orderstatus",),
+    )
+    write_insert(initial, table)
+    write_upsert(changes, table)
+    write_delete(delete_keys, table)
+    return (
+        read_back(spark, table)
+        .groupBy("o_orderstatus")
+        .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("cents").cast("bigint").alias("total_cents"))
+    )
