@@ -455,3 +455,5 @@ APPROX_DISTINCT_FOLIOS_COUNTS_SQL = """
 SELECT scheme_code, strftime(txn_date, '%Y-%m') AS txn_month, count(DISTINCT folio_no) AS n_folios, count(*) AS n_rows
 FROM investor_txn_changes WHERE status = 'CONFIRMED' GROUP BY 1, 2
 """
+
+TXN_LANDING_ROWS_SQL = "SELECT * FROM investor_txn_changes"

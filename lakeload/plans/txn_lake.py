@@ -386,3 +386,41 @@ SELECT l.txn_month, l.n_landed, l.n_null_keys, l.n_keys,
        coalesce(v.n_live, 0) AS n_live, coalesce(d.n_deleted, 0) AS n_deleted
 FROM landed l LEFT JOIN live v USING (txn_month) LEFT JOIN deleted d USING (txn_month)
 """
+
+
+# ----------------------------------------------------------------------------------
+# Landing folders of the feed
+
+# Landing schema of the transaction feed (version 2 files; version 1 lacks channel).
+TXN_LANDING_SCHEMA = (
+    "txn_id bigint, folio_no string, scheme_code int, txn_type string, txn_date date, units decimal(18,4), "
+    "amount decimal(18,2), nav decimal(18,4), status string, channel string, remarks string, op string, "
+    "updated_at timestamp_ntz, source_file string, landed_at timestamp_ntz, schema_version int"
+)
+
+
+def scan_txn_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every Parquet file under the feed's landing folder as one dataset, with the
+    files' schemas merged (version 1 files read channel as null)."""
+    from lakeload.sources.files import scan_parquet
+
+    return scan_parquet(spark, folder, recursive=True).select(*TXN_COLUMNS)
+
+
+def txn_stream_table(path: str, name: str = TABLE_NAME, database: str = DATABASE) -> LakeTable:
+    """The month-partitioned table appended by incremental runs; each micro-batch's
+    rows sit in their own sub-partition, so a replayed batch replaces itself."""
+    from lakeload.streaming.incremental import BATCH_COLUMN
+
+    return LakeTable(path=path, name=name, database=database, partition_by=("txn_month", BATCH_COLUMN))
+
+
+def ingest_new_txn_files(
+    spark: SparkSession, folder: str, table: LakeTable, checkpoint: str, max_files_per_trigger: int | None = None
+) -> int:
+    """One incremental INSERT run over the feed's landing folder; returns rows appended."""
+    from lakeload.streaming.incremental import ingest_new_files
+
+    return ingest_new_files(
+        spark, folder, TXN_LANDING_SCHEMA, table, checkpoint, transform=with_month, max_files_per_trigger=max_files_per_trigger
+    )
