@@ -239,6 +239,7 @@ def _clear_partition(spark: SparkSession, table: LakeTable, schema: StructType,
     data_cols = [f for f in schema.fields if f.name not in table.partition_by]
     nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote_ident(f.name)}" for f in data_cols)
     spark.sql(f"INSERT OVERWRITE TABLE {table.qualified} PARTITION ({spec}) SELECT {nulls} WHERE false")
+    spark.sql(f"ALTER TABLE {table.qualified} DROP IF EXISTS PARTITION ({spec})")
 
 
 def finish_pending_publishes(spark: SparkSession, table: LakeTable) -> list[str]:
