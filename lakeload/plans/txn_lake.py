@@ -8,7 +8,7 @@ keys, overwritten month by month, or bulk-loaded into sorted files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.columns import month_of
@@ -424,3 +424,44 @@ def ingest_new_txn_files(
     return ingest_new_files(
         spark, folder, TXN_LANDING_SCHEMA, table, checkpoint, transform=with_month, max_files_per_trigger=max_files_per_trigger
     )
+
+
+# ----------------------------------------------------------------------------------
+# Replaying the feed as daily runs
+
+
+def landing_day(df: DataFrame) -> Column:
+    return F.to_date("landed_at")
+
+
+def apply_daily_batches(txn: DataFrame, table: LakeTable, history: LakeTable) -> None:
+    """Upsert the feed into ``table`` as one batch per landing date, in date order.
+
+    Null keys go to the quarantine table. The per-date upserts are replayed in one
+    pass (:func:`lakeload.operators.replay.replay_upserts`) instead of one
+    copy-on-write rewrite per date; the state after every date is committed to
+    ``history`` as validity spans by landing date, and the state after the last date
+    to ``table``.
+    """
+    from lakeload.operators.replay import replay_upserts
+
+    write_insert(null_key_rows(txn), quarantine_table(table))
+    keyed = txn.where(F.col("txn_id").isNotNull()).withColumn("landing_date", landing_day(txn))
+    final, spans = replay_upserts(
+        keyed, ["txn_id"], "landing_date", "updated_at", F.col("op") == "D", TXN_TIE_BREAK
+    )
+    write_insert(with_month(spans), history)
+    write_insert(with_month(final), table)
+
+
+def apply_txn_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table as daily runs would have left it: one upsert per landing date, in
+    date order, into an empty table keyed by txn_id and partitioned by trade month."""
+    root = new_lake_dir(spark, "txn_daily")
+    table = txn_table(f"{root}/investor_txn_daily", "investor_txn_daily")
+    history = LakeTable(
+        path=f"{root}/investor_txn_daily_history", name="investor_txn_daily_history", database=DATABASE,
+        partition_by=("txn_month",),
+    )
+    apply_daily_batches(load_txn(spark, tables_dir), table, history)
+    return read_back(spark, table).select(*LAKE_COLUMNS)
