@@ -434,3 +434,67 @@ def write_delete(keys_df: DataFrame, table: LakeTable, publish: bool = True) ->
         fs.delete_own_dir(spark, stage)
         result.stage = None
     return result
+
+
+def write_replace_keys(rows: DataFrame, keys_df: DataFrame, table: LakeTable, publish: bool = True) -> WriteResult:
+    """Copy-on-write replacement of a set of keys: every stored row whose key is in
+    ``keys_df`` is removed and ``rows`` (the keys' new content, possibly none for a
+    key) are written in their place.
+
+    The partitions rewritten are those holding stored rows of the keys plus those of
+    the new rows; partitions left empty are removed. Like an upsert, the content is
+    staged with its plan before it is published.
+    """
+    spark = rows.sparkSession
+    keys, parts = list(table.keys), list(table.partition_by)
+    current = current_schema(spark, table)
+    schema = evolve_schema(current, rows.schema, parts)
+    stage = _stage_dir(table)
+    keys_df.select(*keys).distinct().write.parquet(f"{stage}/keys")
+    k = spark.read.parquet(f"{stage}/keys")
+    n_keys = k.count()
+    rows.write.parquet(f"{stage}/rows")
+    new_rows = spark.read.parquet(f"{stage}/rows")
+    new_rows = new_rows.select(
+        *[F.col(f.name) if f.name in new_rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    )
+    affected: list[dict] = []
+    n_removed = 0
+    if current is not None:
+        target = _read_table(spark, table, schema)
+        hits = target.select(*keys, *parts).join(_keys_side(spark, k, n_keys), keys, "left_semi")
+        summary = hits.groupBy(*parts).count().collect()
+        n_removed = sum(r["count"] for r in summary)
+        affected = _partition_dicts(summary, parts)
+    if parts:
+        for a in _partition_dicts(new_rows.select(*parts).distinct().collect(), parts):
+            if a not in affected:
+                affected.append(a)
+    if current is not None and (affected or not parts):
+        scope = target if not parts else target.where(_partition_filter(affected, parts))
+        content = scope.join(_keys_side(spark, k, n_keys), keys, "left_anti").unionByName(new_rows)
+    else:
+        content = new_rows
+    if parts:
+        content = partition_layout(content, parts)
+    content.write.mode("overwrite").partitionBy(*parts).parquet(f"{stage}/data")
+    if parts:
+        present_rows = []
+        if fs.has_data_files(spark, f"{stage}/data"):
+            present_rows = (
+                spark.read.schema(schema).option("basePath", f"{stage}/data").parquet(f"{stage}/data")
+                .select(*parts).distinct().collect()
+            )
+        present = _partition_dicts(present_rows, parts)
+        emptied = [a for a in affected if a not in present]
+    else:
+        present, emptied = [], []
+    plan = {"schema": json.loads(schema.json()), "affected": affected, "emptied": emptied}
+    _write_plan(spark, stage, plan)
+    n_new = new_rows.count()
+    result = WriteResult(n_removed + n_new, present, emptied, stage)
+    if publish:
+        _publish(spark, table, stage, plan)
+        fs.delete_own_dir(spark, stage)
+        result.stage = None
+    return result

@@ -465,3 +465,37 @@ def apply_txn_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     apply_daily_batches(load_txn(spark, tables_dir), table, history)
     return read_back(spark, table).select(*LAKE_COLUMNS)
+
+
+# ----------------------------------------------------------------------------------
+# Continuous upserts of landed feed files
+
+# Columns that order the feed's files: landing time, then file name.
+TXN_FILE_ORDER = ("landed_at", "source_file")
+
+
+def stream_txn_upserts(
+    spark: SparkSession,
+    folder: str,
+    table: LakeTable,
+    checkpoint: str,
+    max_files_per_trigger: int = 1,
+    sink_wrapper=None,
+) -> None:
+    """Upsert every feed file landed under ``folder`` and not consumed before, each
+    file one upsert in file order, then stop; the checkpoint records consumed files
+    and committed micro-batches, so the next call resumes where this one ended.
+
+    The stream takes files oldest first by modification time, which the landing
+    process sets to the file's landing time.
+    """
+    from lakeload.streaming.incremental import landing_stream, run_available
+    from lakeload.streaming.upserts import FileOrderedUpsertSink, quarantine_for
+
+    sink = FileOrderedUpsertSink(
+        table, quarantine_for(table), checkpoint, F.col("op") == "D", TXN_FILE_ORDER, prepare=with_month
+    )
+    if sink_wrapper is not None:
+        sink = sink_wrapper(sink)
+    stream = landing_stream(spark, folder, TXN_LANDING_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    run_available(stream, sink, checkpoint)
