@@ -422,3 +422,71 @@ def submit_run(
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{log_table.database}`")
     write_insert(log, log_table)
     return read_back(spark, log_table).select(*[f.split(" ")[0] for f in RUN_LOG_SCHEMA.split(", ")])
+
+
+# ----------------------------------------------------------------------------------
+# Per-table transforms, applied to each table's incoming rows
+
+
+def incoming_rows(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The rows each known table receives, from the given tables: the transaction
+    feed, the folio dumps, and the good lines of each NAV vendor's files."""
+    from lakeload.plans.nav import classify_lines, good_lines
+    from lakeload.sources.files import read_table
+
+    nav_good = good_lines(classify_lines(read_table(spark, tables_dir, "nav_csv_files")))
+    return {
+        "investor_txn": read_table(spark, tables_dir, "investor_txn_changes"),
+        "folio_master": read_table(spark, tables_dir, "folio_snapshots"),
+        "nav_daily": nav_good.where(F.col("source_file").startswith("LANDING_DATA/NAV_DAILY/")),
+        "nav_vendor_b": nav_good.where(F.col("source_file").startswith("LANDING_DATA/NAV_VENDOR_B/")),
+    }
+
+
+def sql_transform_per_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every properties file named by a valid spec: the table's SQL transform and
+    partition layout, applied to the rows the table receives.
+
+    One row per (table_name, property_key) with the transform text, the partition
+    columns, the columns the transform yields, and the rows going in and coming out
+    (null for a table with no incoming rows in the given tables). All transforms are
+    counted in one job over a union of their outputs.
+    """
+    from functools import reduce
+
+    from lakeload.sources.files import read_table
+
+    specs = validate_specs(parse_specs(read_table(spark, tables_dir, "job_manifests")))
+    named = (
+        specs.where("valid")
+        .select(F.lower(F.trim("table_name")).alias("table_name"), F.trim("property_key").alias("property_key"))
+        .distinct()
+        .orderBy("table_name", "property_key")
+        .collect()
+    )
+    batches = incoming_rows(spark, tables_dir)
+    described, counts = [], []
+    for r in named:
+        props = properties_for(r.table_name, r.property_key)
+        batch = batches.get(r.table_name)
+        out_cols = None
+        if batch is not None:
+            out = sql_transform(batch, props.sql)
+            derived = partition_sql(props)
+            if derived:
+                out = out.withColumns({k: F.expr(v) for k, v in derived.items()})
+            out_cols = out.columns
+            tag = [F.lit(r.table_name).alias("table_name"), F.lit(r.property_key).alias("property_key")]
+            counts.append(batch.select(*tag, F.lit(1).alias("side")))
+            counts.append(out.select(*tag, F.lit(2).alias("side")))
+        described.append((r.table_name, r.property_key, props.sql, list(props.partition_by), out_cols))
+    info = spark.createDataFrame(
+        described,
+        "table_name string, property_key string, transform_sql string, partition_by array<string>, output_columns array<string>",
+    )
+    if not counts:
+        return info.select("*", F.lit(None).cast("bigint").alias("rows_in"), F.lit(None).cast("bigint").alias("rows_out"))
+    totals = reduce(DataFrame.unionByName, counts).groupBy("table_name", "property_key").agg(
+        F.count_if(F.col("side") == 1).alias("rows_in"), F.count_if(F.col("side") == 2).alias("rows_out")
+    )
+    return info.join(totals, ["table_name", "property_key"], "left")
