@@ -465,7 +465,7 @@ def sql_transform_per_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         .collect()
     )
     batches = incoming_rows(spark, tables_dir)
-    described, counts = [], []
+    described, counts, seen = [], [], {}
     for r in named:
         props = properties_for(r.table_name, r.property_key)
         batch = batches.get(r.table_name)
@@ -476,17 +476,28 @@ def sql_transform_per_table(spark: SparkSession, tables_dir: str) -> DataFrame:
             if derived:
                 out = out.withColumns({k: F.expr(v) for k, v in derived.items()})
             out_cols = out.columns
-            tag = [F.lit(r.table_name).alias("table_name"), F.lit(r.property_key).alias("property_key")]
-            counts.append(batch.select(*tag, F.lit(1).alias("side")))
-            counts.append(out.select(*tag, F.lit(2).alias("side")))
-        described.append((r.table_name, r.property_key, props.sql, list(props.partition_by), out_cols))
+            # Property files of one table with the same transform and layout share one count.
+            signature = (r.table_name, props.sql, props.partition_by)
+            if signature not in seen:
+                seen[signature] = len(seen)
+                tag = F.lit(seen[signature]).alias("transform_id")
+                counts.append(batch.select(tag, F.lit(1).alias("side")))
+                counts.append(out.select(tag, F.lit(2).alias("side")))
+            described.append((r.table_name, r.property_key, props.sql, list(props.partition_by), out_cols, seen[signature]))
+        else:
+            described.append((r.table_name, r.property_key, props.sql, list(props.partition_by), out_cols, None))
     info = spark.createDataFrame(
         described,
-        "table_name string, property_key string, transform_sql string, partition_by array<string>, output_columns array<string>",
+        "table_name string, property_key string, transform_sql string, partition_by array<string>, "
+        "output_columns array<string>, transform_id int",
     )
     if not counts:
-        return info.select("*", F.lit(None).cast("bigint").alias("rows_in"), F.lit(None).cast("bigint").alias("rows_out"))
-    totals = reduce(DataFrame.unionByName, counts).groupBy("table_name", "property_key").agg(
+        return info.select(
+            *[c for c in info.columns if c != "transform_id"],
+            F.lit(None).cast("bigint").alias("rows_in"),
+            F.lit(None).cast("bigint").alias("rows_out"),
+        )
+    totals = reduce(DataFrame.unionByName, counts).groupBy("transform_id").agg(
         F.count_if(F.col("side") == 1).alias("rows_in"), F.count_if(F.col("side") == 2).alias("rows_out")
     )
-    return info.join(totals, ["table_name", "property_key"], "left")
+    return info.join(totals, "transform_id", "left").drop("transform_id")

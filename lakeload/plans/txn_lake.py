@@ -451,7 +451,10 @@ def apply_daily_batches(txn: DataFrame, table: LakeTable, history: LakeTable) ->
         keyed, ["txn_id"], "landing_date", "updated_at", F.col("op") == "D", TXN_TIE_BREAK
     )
     write_insert(with_month(spans), history)
-    write_insert(with_month(final), table)
+    # The final state is the open spans of the committed history; reading them back
+    # avoids folding the feed a second time.
+    committed = read_back(txn.sparkSession, history).where(F.col("valid_to").isNull())
+    write_insert(committed.select(*final.columns, "txn_month"), table)
 
 
 def apply_txn_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
