@@ -189,6 +189,15 @@ def _partition_dicts(rows, partition_by: Sequence[str]) -> list[dict]:
 
 
 def _partition_filter(partitions: list[dict], partition_by: Sequence[str]) -> Column:
+    """Rows of the listed partitions. With one partition column this is an ``IN``
+    list, which the scan prunes partitions by; otherwise an OR of equalities."""
+    if len(partition_by) == 1:
+        p = partition_by[0]
+        values = [part[p] for part in partitions if part[p] is not None]
+        cond = F.col(p).isin(*values) if values else F.lit(False)
+        if any(part[p] is None for part in partitions):
+            cond = cond | F.col(p).isNull()
+        return cond
     cond = F.lit(False)
     for part in partitions:
         one = F.lit(True)
