@@ -462,7 +462,8 @@ def write_replace_keys(rows: DataFrame, keys_df: DataFrame, table: LakeTable, pu
     keys_df.select(*keys).distinct().write.parquet(f"{stage}/keys")
     k = spark.read.parquet(f"{stage}/keys")
     n_keys = k.count()
-    rows.write.parquet(f"{stage}/rows")
+    counted, obs = _count_rows(rows, "replace_keys")
+    counted.write.parquet(f"{stage}/rows")
     new_rows = spark.read.parquet(f"{stage}/rows")
     new_rows = new_rows.select(
         *[F.col(f.name) if f.name in new_rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
@@ -500,8 +501,7 @@ def write_replace_keys(rows: DataFrame, keys_df: DataFrame, table: LakeTable, pu
         present, emptied = [], []
     plan = {"schema": json.loads(schema.json()), "affected": affected, "emptied": emptied}
     _write_plan(spark, stage, plan)
-    n_new = new_rows.count()
-    result = WriteResult(n_removed + n_new, present, emptied, stage)
+    result = WriteResult(n_removed + _observed(obs), present, emptied, stage)
     if publish:
         _publish(spark, table, stage, plan)
         fs.delete_own_dir(spark, stage)
