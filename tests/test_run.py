@@ -87,3 +87,21 @@ def test_run_loads_isolates_and_logs(spark, scratch_dir):
     assert table.count() == 7
     assert set(table.columns) >= {"txn_month", "txn_type"}
     assert {r.txn_type for r in table.collect()} == {"PURCHASE"}
+
+
+def test_transforms_named_by_properties_files(spark, small_dir):
+    from lakeload.plans.runs import sql_transform_per_table
+
+    rows = sql_transform_per_table(spark, small_dir).collect()
+    feed_rows = spark.read.parquet(f"{small_dir}/investor_txn_changes.parquet").count()
+    txn = [r for r in rows if r.table_name == "investor_txn"]
+    assert txn and len({r.property_key for r in rows}) == len(rows)
+    for r in txn:
+        assert r.rows_in == feed_rows and r.rows_out == feed_rows
+        assert "<SRC>" in r.transform_sql
+        by_month = "/BY_MONTH/" in r.property_key
+        assert ("txn_month" in r.output_columns) == by_month
+        assert r.partition_by == (["txn_month"] if by_month else [])
+    for r in rows:
+        if r.output_columns is None:
+            assert r.rows_in is None and r.rows_out is None
