@@ -3,13 +3,16 @@ input table found under ``tables_dir`` as ``<table>.parquet``."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakeload.llm import quality
+from lakeload.llm import chat, licences, mixing, packing, quality
+from lakeload.llm.tables import ship_library
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    ship_library(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
@@ -26,3 +29,31 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "llr"
     )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document the mix of all sources takes."""
+    places = mixing.queue(_table(spark, tables_dir, "documents"))
+    return places.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def tokenizer_file(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
+    """Path of a tokenizer in ``folder``, by default the one TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every piece of every tokenised document with its place in a training sequence."""
+    packed = packing.packed_documents(_table(spark, tables_dir, "documents"), tokenizer_file())
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Formats conversations and sums up what can be read back from each."""
+    ship_library(conversations.sparkSession)
+    return chat.read_back(chat.format_chats(conversations))
+
+
+def licence_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The known licence of every document's whole text and of its single lines."""
+    return licences.licence_scan(_table(spark, tables_dir, "documents"), licences.digests(spark))
