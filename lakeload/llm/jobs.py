@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.llm import chat, licences, mixing, packing, quality
+from lakeload.llm import chat, language_model, licences, mixing, packing, personal_data, quality, web_text
 from lakeload.llm.tables import ship_library
 
 
@@ -57,3 +57,19 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 def licence_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The known licence of every document's whole text and of its single lines."""
     return licences.licence_scan(_table(spark, tables_dir, "documents"), licences.digests(spark))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, by fixed patterns and a tagger trained on them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return personal_data.personal_data(docs, personal_data.train_tagger(docs))
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a language model of the corpus."""
+    return language_model.scored_documents(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return web_text.main_texts(_table(spark, tables_dir, "pages"))
