@@ -7,8 +7,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.llm import chat, language_model, licences, mixing, packing, personal_data, quality, web_text
-from lakeload.llm.tables import ship_library
+from lakeload.llm import chat, language_model, licences, mixing, neighbours, packing, personal_data, quality, web_text
+from lakeload.llm.tables import saved, ship_library
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,9 @@ def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return web_text.main_texts(_table(spark, tables_dir, "pages"))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str, every: int = 100) -> DataFrame:
+    """The ten nearest vectors of each vector whose id is a multiple of ``every``."""
+    vectors = saved(neighbours.usable_vectors(_table(spark, tables_dir, "embeddings")), "vectors")
+    return neighbours.nearest_neighbours(vectors, vectors.where(vectors["vec_id"] % every == 0))
