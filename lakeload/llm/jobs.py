@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.llm import chat, language_model, licences, mixing, neighbours, packing, personal_data, quality, web_text
+from lakeload.llm import chat, language_model, licences, mixing, near_duplicates, neighbours, packing, personal_data, quality, web_text
 from lakeload.llm.tables import saved, ship_library
 
 
@@ -79,3 +79,8 @@ def vector_neighbours(spark: SparkSession, tables_dir: str, every: int = 100) ->
     """The ten nearest vectors of each vector whose id is a multiple of ``every``."""
     vectors = saved(neighbours.usable_vectors(_table(spark, tables_dir, "embeddings")), "vectors")
     return neighbours.nearest_neighbours(vectors, vectors.where(vectors["vec_id"] % every == 0))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
