@@ -37,8 +37,6 @@ from lakeload.sources import fs
 
 # Most keys a batch may hold for its key list to be broadcast to every task that
 # scans the stored table; above it the batch and table keys are joined by a shuffle.
-BROADCAST_KEYS_CONF = "spark.lakeload.broadcastKeysLimit"
-DEFAULT_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass
@@ -51,10 +49,6 @@ class WriteResult:
     stage: str | None = None
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_KEYS_CONF, str(DEFAULT_BROADCAST_KEYS)))
-
-
 def partition_layout(df: DataFrame, partition_by: Sequence[str], derive: dict[str, Column] | None = None) -> DataFrame:
     """Derive partition columns and cluster rows by them before a write.
 
@@ -79,16 +73,14 @@ def _count_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def _observed(obs: Observation) -> int:
-    try:
-        return int(obs.get.get("rows", 0))
-    except Exception:
-        return 0
+    return int(obs.get.get("rows", 0))
 
 
 def write_insert(df: DataFrame, table: LakeTable, register: bool = True) -> WriteResult:
     """INSERT: append rows, creating the table on first use. No key lookup, so a
     repeated run appends the same rows again."""
     spark = df.sparkSession
+    finish_pending_publishes(spark, table)
     schema = evolve_schema(current_schema(spark, table), df.schema, table.partition_by)
     counted, obs = _count_rows(partition_layout(df, table.partition_by), "insert")
     counted.write.mode("append").partitionBy(*table.partition_by).parquet(table.path)
@@ -111,6 +103,7 @@ def write_bulk_insert(
     new file at the row limit. Every file is therefore sorted and bounded.
     """
     spark = df.sparkSession
+    finish_pending_publishes(spark, table)
     schema = evolve_schema(current_schema(spark, table), df.schema, table.partition_by)
     order = list(table.partition_by) + list(sort_by)
     laid = df.repartitionByRange(*[F.col(c).asc_nulls_first() for c in order]).sortWithinPartitions(
@@ -138,6 +131,7 @@ def write_overwrite_partitions(df: DataFrame, table: LakeTable, register: bool =
     if not table.partition_by:
         raise ValueError("partition overwrite needs a partitioned table")
     spark = df.sparkSession
+    finish_pending_publishes(spark, table)
     schema = evolve_schema(current_schema(spark, table), df.schema, table.partition_by)
     counted, obs = _count_rows(partition_layout(df, table.partition_by), "overwrite_partitions")
     (
@@ -159,6 +153,7 @@ def write_overwrite_table(df: DataFrame, table: LakeTable, register: bool = True
     No file of the earlier content survives.
     """
     spark = df.sparkSession
+    finish_pending_publishes(spark, table)
     stage = f"{table.staging_root}/{unique_suffix()}"
     counted, obs = _count_rows(df, "overwrite_table")
     counted.write.mode("overwrite").partitionBy(*table.partition_by).parquet(f"{stage}/data")
@@ -242,8 +237,6 @@ def _publish(spark: SparkSession, table: LakeTable, stage: str, plan: dict) -> N
 
 def _clear_partition(spark: SparkSession, table: LakeTable, schema: StructType, part: dict) -> None:
     """Remove every row of one partition: a static partition overwrite with no rows."""
-    if any(part[p] is None for p in table.partition_by):
-        return
     spec = ", ".join(f"{quote_ident(p)} = {sql_literal(part[p])}" for p in table.partition_by)
     data_cols = [f for f in schema.fields if f.name not in table.partition_by]
     nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote_ident(f.name)}" for f in data_cols)
@@ -275,12 +268,6 @@ def _stage_dir(table: LakeTable) -> str:
     return f"{table.staging_root}/{int(time.time() * 1000):015d}-{unique_suffix()}"
 
 
-def _keys_side(spark: SparkSession, keys_df: DataFrame, n: int) -> DataFrame:
-    """Batch keys for a join against the whole table: broadcast when the batch holds
-    few enough keys (its count is known), otherwise left to a shuffle join."""
-    return F.broadcast(keys_df) if n <= _broadcast_limit(spark) else keys_df
-
-
 def write_upsert(
     batch: DataFrame,
     table: LakeTable,
@@ -302,6 +289,7 @@ def write_upsert(
     Only partition values are brought to the driver.
     """
     spark = batch.sparkSession
+    finish_pending_publishes(spark, table)
     keys, parts, order = list(table.keys), list(table.partition_by), list(table.order_by)
     if not keys or not order:
         raise ValueError("upsert needs keys and order_by")
@@ -319,7 +307,6 @@ def write_upsert(
     is_delete = delete_when if delete_when is not None else F.lit(False)
     reduced.withColumn("_del", F.coalesce(is_delete, F.lit(False))).write.parquet(f"{stage}/batch")
     b = spark.read.parquet(f"{stage}/batch")
-    n_batch = b.count()
 
     if current is not None:
         target = _read_table(spark, table, schema)
@@ -329,41 +316,47 @@ def write_upsert(
             F.struct(*[F.col(o) for o in order]).alias("_s_ord"),
             F.lit(True).alias("_present"),
         )
-        hits = stored.join(_keys_side(spark, b.select(*keys), n_batch), keys, "left_semi")
+        # One row per key, however often it is stored: its newest version decides, and all
+        # partitions that hold it are affected.
+        hits = (
+            stored.join(b.select(*keys), keys, "left_semi")
+            .groupBy(*keys)
+            .agg(
+                F.max("_s_ord").alias("_s_ord"),
+                F.collect_set(F.struct(F.lit(True).alias("_present"), *[F.col(f"_s_{p}") for p in parts])).alias("_stored"),
+            )
+        )
         decided = b.join(hits, keys, "left")
-        win = F.col("_present").isNull() | (F.struct(*[F.col(o) for o in order]) >= F.col("_s_ord"))
+        win = F.col("_stored").isNull() | (F.struct(*[F.col(o) for o in order]) >= F.col("_s_ord"))
     else:
-        decided = b.select(
-            "*",
-            *[F.lit(None).cast(schema[p].dataType).alias(f"_s_{p}") for p in parts],
-            F.lit(None).alias("_present"),
-        )
+        place = ", ".join(["_present: boolean", *[f"_s_{p}: {schema[p].dataType.simpleString()}" for p in parts]])
+        decided = b.withColumn("_stored", F.lit(None).cast(f"array<struct<{place}>>"))
         win = F.lit(True)
-    decided = decided.withColumn("_win", win).withColumn("_present", F.coalesce("_present", F.lit(False)))
+    decided = decided.withColumn("_win", win).withColumn("_present", F.col("_stored").isNotNull())
     decided.write.parquet(f"{stage}/decision")
     d = spark.read.parquet(f"{stage}/decision").where("_win")
 
-    summary = (
-        d.groupBy(*[f"_s_{p}" for p in parts], *parts, "_present", "_del").count().collect()
-    )
-    rows_written = sum(r["count"] for r in summary if r["_present"] or not r["_del"])
-    affected: list[dict] = []
-    for r in summary:
-        if r["_present"]:
-            affected.append({p: r[f"_s_{p}"] for p in parts})
-        if not r["_del"]:
-            affected.append({p: r[p] for p in parts})
+    affected = _partition_dicts(d.where("not _del").select(*parts).distinct().collect(), parts)
+    held = d.select(F.explode("_stored").alias("s")).select(*[F.col(f"s._s_{p}").alias(p) for p in parts])
+    if parts:
+        affected += _partition_dicts(held.distinct().collect(), parts)
+    elif not held.isEmpty():
+        affected.append({})
     unique_affected = []
     for a in affected:
         if a not in unique_affected:
             unique_affected.append(a)
+    if current is not None and not unique_affected:
+        fs.delete_own_dir(spark, stage)
+        catalog_sync(spark, table, schema)
+        return WriteResult(0)
+    rows_written = d.where("_present or not _del").count()
 
     inserted = d.where(~F.col("_del")).select(*[F.col(f.name) if f.name in b.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
     if current is not None and unique_affected:
         removed = d.where("_present").select(*keys)
-        n_removed = sum(r["count"] for r in summary if r["_present"])
         scope = target if not parts else target.where(_partition_filter(unique_affected, parts))
-        kept = scope.join(_keys_side(spark, removed, n_removed), keys, "left_anti")
+        kept = scope.join(removed, keys, "left_anti")
         content = kept.unionByName(inserted)
     else:
         content = inserted
@@ -400,6 +393,7 @@ def write_delete(keys_df: DataFrame, table: LakeTable, publish: bool = True) ->
     table as it is.
     """
     spark = keys_df.sparkSession
+    finish_pending_publishes(spark, table)
     keys, parts = list(table.keys), list(table.partition_by)
     schema = current_schema(spark, table)
     if schema is None:
@@ -409,9 +403,8 @@ def write_delete(keys_df: DataFrame, table: LakeTable, publish: bool = True) ->
         f"{stage}/keys"
     )
     k = spark.read.parquet(f"{stage}/keys")
-    n_keys = k.count()
     target = _read_table(spark, table, schema)
-    hits = target.select(*keys, *parts).join(_keys_side(spark, k, n_keys), keys, "left_semi")
+    hits = target.select(*keys, *parts).join(k, keys, "left_semi")
     summary = hits.groupBy(*parts).count().collect()
     rows_removed = sum(r["count"] for r in summary)
     affected = _partition_dicts(summary, parts)
@@ -420,7 +413,7 @@ def write_delete(keys_df: DataFrame, table: LakeTable, publish: bool = True) ->
         catalog_sync(spark, table, schema)
         return WriteResult(0)
     scope = target if not parts else target.where(_partition_filter(affected, parts))
-    content = scope.join(_keys_side(spark, k, n_keys), keys, "left_anti")
+    content = scope.join(k, keys, "left_anti")
     if parts:
         content = partition_layout(content, parts)
     content.write.mode("overwrite").partitionBy(*parts).parquet(f"{stage}/data")
@@ -461,7 +454,6 @@ def write_replace_keys(rows: DataFrame, keys_df: DataFrame, table: LakeTable, pu
     stage = _stage_dir(table)
     keys_df.select(*keys).distinct().write.parquet(f"{stage}/keys")
     k = spark.read.parquet(f"{stage}/keys")
-    n_keys = k.count()
     counted, obs = _count_rows(rows, "replace_keys")
     counted.write.parquet(f"{stage}/rows")
     new_rows = spark.read.parquet(f"{stage}/rows")
@@ -472,7 +464,7 @@ def write_replace_keys(rows: DataFrame, keys_df: DataFrame, table: LakeTable, pu
     n_removed = 0
     if current is not None:
         target = _read_table(spark, table, schema)
-        hits = target.select(*keys, *parts).join(_keys_side(spark, k, n_keys), keys, "left_semi")
+        hits = target.select(*keys, *parts).join(k, keys, "left_semi")
         summary = hits.groupBy(*parts).count().collect()
         n_removed = sum(r["count"] for r in summary)
         affected = _partition_dicts(summary, parts)
@@ -482,7 +474,7 @@ def write_replace_keys(rows: DataFrame, keys_df: DataFrame, table: LakeTable, pu
                 affected.append(a)
     if current is not None and (affected or not parts):
         scope = target if not parts else target.where(_partition_filter(affected, parts))
-        content = scope.join(_keys_side(spark, k, n_keys), keys, "left_anti").unionByName(new_rows)
+        content = scope.join(k, keys, "left_anti").unionByName(new_rows)
     else:
         content = new_rows
     if parts:

@@ -39,8 +39,6 @@ from lakeload.sources.files import scan_csv, scan_parquet
 
 RUN_PARALLELISM_CONF = "spark.lakeload.runParallelism"
 DEFAULT_RUN_PARALLELISM = 4
-# Longest error text kept in the run log.
-MAX_ERROR_CHARS = 400
 
 RUN_LOG_SCHEMA = (
     "request_id bigint, job_pos int, job_file_name string, step_pos int, table_name string, "
@@ -268,12 +266,11 @@ def _write_by_op(op: str, df: DataFrame, table: LakeTable, props: TablePropertie
 
 
 def _error_text(exc: BaseException, roots: tuple[str, ...] = ()) -> str:
-    """First line of the error, with the run's own folders left out of paths."""
+    """The whole error, with the run's own folders left out of paths."""
     text = f"{type(exc).__name__}: {exc}".strip()
-    first = text.splitlines()[0] if text else type(exc).__name__
     for root in roots:
-        first = first.replace(root.rstrip("/") + "/", "")
-    return first[:MAX_ERROR_CHARS]
+        text = text.replace(root.rstrip("/") + "/", "")
+    return text
 
 
 # ----------------------------------------------------------------------------------
