@@ -23,12 +23,19 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _shipped: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Sends this package to the executors, once per application, so that their Python
-    workers can import it wherever the driver was started and whatever is installed there."""
+    workers can import it wherever the driver was started and whatever is installed there.
+
+    Texts are long rows, so where the session still has the usual batch size for Python
+    workers, it gets a smaller one.
+    """
+    if spark.conf.get(BATCH_CONF) == "10000":
+        spark.conf.set(BATCH_CONF, "2000")
     context = spark.sparkContext
     if context.applicationId not in _shipped:
         package = Path(__file__).resolve().parents[1]
