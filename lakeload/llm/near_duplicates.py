@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.hashing import mix, word_hashes
@@ -161,15 +161,15 @@ def _summaries(docs: DataFrame) -> DataFrame:
     return docs.select("row", "doc_id", "text").mapInArrow(run, "row long, doc_id long, n long, digest long, sketch binary")
 
 
-def _meetings(docs: DataFrame, parts: int, frequency: np.ndarray | None = None) -> DataFrame:
+def _meetings(docs: DataFrame, parts: int, frequency: np.ndarray | None = None, bitmap: np.ndarray | None = None) -> DataFrame:
     """gid, pivot and row: the documents that share a key, and the first of them. The keys are
-    those of segments, or with ``frequency`` the rarest shingles.
+    those of segments, or with ``frequency`` the rarest shingles. ``bitmap`` chooses documents.
 
     Keys travel packed: one value per batch of documents and part of the key space.
     """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _held(batches, bitmap):
             if not batch.num_rows:
                 continue
             rows, found, owners, known = batch.column(0).to_numpy(), [], [], set()
@@ -222,7 +222,7 @@ def _meetings(docs: DataFrame, parts: int, frequency: np.ndarray | None = None)
         columns = np.repeat(gid.view(np.int64), count)[new], np.repeat(row[begins], count)[new], row[new]
         return pa.table(dict(zip(("gid", "pivot", "row"), columns)))
 
-    packed = docs.select("row", "text").mapInArrow(file, "part long, base long, high binary, low binary, owner binary")
+    packed = docs.select("row", "text", _slot()).mapInArrow(file, "part long, base long, high binary, low binary, owner binary")
     return packed.groupBy("part").applyInArrow(meet, "gid long, pivot long, row long")
 
 
@@ -243,38 +243,45 @@ def _possible(pairs: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
-def _marked(docs: DataFrame, rows: DataFrame, inside: bool = True, slots: int = 1 << 24) -> DataFrame:
-    """The documents that a bit map of fixed size takes to be in ``rows``, or with ``inside``
-    false the others. It is right about the others, and lets some of them through as well."""
-    slot = F.pmod(F.xxhash64("row"), F.lit(slots))
-    # One value per 64 slots, at most slots / 64 rows.
-    marks = rows.select(slot.alias("s")).groupBy(F.expr("s div 64").alias("word")).agg(
+SLOTS = 1 << 24
+
+
+def _marks(rows: DataFrame) -> np.ndarray:
+    """A bit map of fixed size with the hashes of ``rows``."""
+    # One value per 64 slots, at most SLOTS / 64 rows.
+    marks = rows.select(_slot().alias("s")).groupBy(F.expr("s div 64").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(s % 64 as int)))").alias("bits")
     )
-    marks, bitmap = marks.toPandas(), np.zeros(slots // 64, np.int64)
+    marks, bitmap = marks.toPandas(), np.zeros(SLOTS // 64, np.int64)
     bitmap[marks["word"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
+    return bitmap
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.column(batch.num_columns - 1).to_numpy()
-            held = (bitmap[at // 64] >> (at % 64)) & 1 == 1
-            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(held == inside))
 
-    return docs.select("*", slot).mapInArrow(run, docs.schema)
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("row"), F.lit(SLOTS))
+
 
+def _held(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray | None, inside: bool = True) -> Iterator[pa.RecordBatch]:
+    """The rows that the bit map has, or with ``inside`` false the others, less their last
+    column, the slot. It is right about the others, and lets some of them through as well."""
+    for batch in batches:
+        at = batch.column(batch.num_columns - 1).to_numpy()
+        batch = batch.select(range(batch.num_columns - 1))
+        yield batch if bitmap is None else batch.filter(pa.array(((bitmap[at // 64] >> (at % 64)) & 1 == 1) == inside))
 
-def _frequency(docs: DataFrame, slots: int = 1 << 18) -> np.ndarray:
-    """How many shingles of all sets end in each value of their last bits."""
+
+def _frequency(docs: DataFrame, bitmap: np.ndarray, slots: int = 1 << 18) -> np.ndarray:
+    """How many shingles of the marked documents end in each value of their last bits."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(slots, np.int64)
-        for batch in batches:
+        for batch in _held(batches, bitmap):
             for _, _, grams in shingle_sets(batch.column(0)):
                 total += np.bincount((grams & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["slot", "n"])
 
-    sums = docs.select("text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    sums = docs.select("text", _slot()).mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(slots, np.int64)
     out[sums["slot"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
     return out
@@ -288,15 +295,15 @@ def _links(pairs: DataFrame, docs: DataFrame, spread: int = 16) -> DataFrame:
     its partners.
     """
 
+    bitmap = _marks(pairs.select(F.explode(F.array("a", "b")).alias("row")))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _held(batches, bitmap):
             for first, bounds, grams in shingle_sets(batch.column(1)):
                 cut = [grams[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[first : first + len(cut)], pa.array(cut, pa.binary())], ["row", "grams"])
 
-    content = _marked(docs.select("row", "text"), pairs.select(F.explode(F.array("a", "b")).alias("row"))).mapInArrow(
-        sets, "row long, grams binary"
-    )
+    content = docs.select("row", "text", _slot()).mapInArrow(sets, "row long, grams binary")
     shared = pairs.withColumn("share", F.pmod(F.xxhash64("b"), F.lit(spread)))
     to = shared.select(F.col("b").alias("row"), "a", "share").unionByName(
         shared.select(F.col("a").alias("row"), "a", "share").distinct()
@@ -391,8 +398,10 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     first = whole.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
     gone = saved(whole.join(first, "component").where("row != first").select("row"), "left-out")
     # Only what the bit map can't clear has to be moved for the join.
-    doubtful = _marked(numbered, gone).join(gone, "row", "left_anti")
-    return _marked(numbered, gone, inside=False).unionByName(doubtful).drop("row")
+    bitmap, told = _marks(gone), numbered.select("*", _slot())
+    clear = told.mapInArrow(lambda batches: _held(batches, bitmap, inside=False), numbered.schema)
+    doubtful = told.mapInArrow(lambda batches: _held(batches, bitmap), numbered.schema)
+    return clear.unionByName(doubtful.join(gone, "row", "left_anti")).drop("row")
 
 
 def _placed(docs: DataFrame) -> DataFrame:
@@ -410,8 +419,8 @@ def _placed(docs: DataFrame) -> DataFrame:
 
     apart = saved(_apart(met, found), "apart")
     if not apart.isEmpty():
-        again = _marked(docs.select("row", "text"), apart.select("row").distinct())
-        met = saved(_meetings(again, parts, _frequency(again)), "meetings")
+        bitmap = _marks(apart.select("row"))
+        met = saved(_meetings(docs, parts, _frequency(docs, bitmap), bitmap), "meetings")
         for choose in (_with_pivot, _with_next, _all_pairs):
             pairs = saved(_possible(choose(_apart(met, found)), some), "pairs")
             links = saved(links.unionByName(_links(pairs, docs)), "links")
