@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lakeload.llm.tables import saved
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
 
 
 class WordIds(dict):
@@ -48,6 +48,8 @@ class WordIds(dict):
                 self[chunk] = np.array(e.ids, dtype="<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
+        if "<|" not in text:  # the tokenizer lowers letters itself, after looking for its marks
+            text = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
         chunks = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
         try:
             return b"".join(map(self.__getitem__, chunks))
