@@ -169,11 +169,9 @@ def _meetings(docs: DataFrame, parts: int, frequency: np.ndarray | None = None,
     """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _held(batches, bitmap):
-            if not batch.num_rows:
-                continue
+        for batch in _near_rows(_held(batches, bitmap)):
             rows, found, owners, known = batch.column(0).to_numpy(), [], [], set()
-            base = rows[0]  # the others follow it closely
+            base = rows[0] >> 32 << 32
             for first, bounds, grams in shingle_sets(batch.column(1)):
                 key, owner = keys(bounds, grams) if frequency is None else rare_keys(bounds, grams, frequency)
                 # Copies within a batch file the same keys; the first one's are enough.
@@ -243,6 +241,16 @@ def _possible(pairs: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
+def _near_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut where the upper half of the first column, the row, changes. A task may
+    read several files, whose rows are far apart."""
+    for batch in batches:
+        cuts = np.flatnonzero(np.diff(batch.column(0).to_numpy() >> 32)) + 1
+        for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
+            if a < b:
+                yield batch.slice(a, b - a)
+
+
 SLOTS = 1 << 24
 
 
@@ -377,6 +385,12 @@ def _all_pairs(apart: DataFrame) -> DataFrame:
     return pairs.where("a < b and x != y").select("a", "b")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each ``row``, written once. Numbers depend on how a scan is
+    split, which may change from one job to the next, so they are never made a second time."""
+    return saved(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
@@ -386,14 +400,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     blank texts have none and stay alone. Repeated rows and rows that share an id are
     documents of their own. Documents without an id keep a null component unless linked.
     """
-    whole = _placed(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text"))
+    whole = _placed(_numbered(docs.select(F.col("doc_id").cast("long"), "text")))
     least = whole.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return whole.join(least, "component").select("doc_id", F.col("n").alias("n_shingles"), "component_id")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with only the document of smallest id from each group of near duplicates."""
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
+    numbered = _numbered(docs)
     whole = _placed(numbered.select("row", F.col("doc_id").cast("long"), "text"))
     first = whole.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
     gone = saved(whole.join(first, "component").where("row != first").select("row"), "left-out")
