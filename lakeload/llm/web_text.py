@@ -5,6 +5,10 @@ them, links counting against it, and the scores are summed in Spark by host and
 path: the tags from the root down with their classes, digits left out. A second pass takes
 the text from the path that won. Pages without that path use their own best container, so
 no page is left empty for being unusual.
+
+Elements, roles and names tell what is beside the main text, such as menus and comments. They
+are only believed of containers that hold neither an article or main element nor most of the
+page's text: layouts put whole pages into forms and into containers named after a sidebar.
 """
 
 from __future__ import annotations
@@ -36,7 +40,7 @@ _BLOCKS = _CONTAINERS | {
     "p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "hr", "figcaption", "summary", "caption",
     "option", "legend",
 }
-#: Never part of the main text. A header is, inside an article: it holds the headline.
+#: Beside the main text. A header isn't, inside an article: it holds the headline.
 _ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu", "select", "button", "header"}
 _ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "form"}
 _ASIDE_NAMES = {
@@ -46,6 +50,11 @@ _ASIDE_NAMES = {
     "promotion", "comment", "comments", "respond", "disqus", "share", "sharing", "social", "related", "recommended",
     "subscribe", "newsletter", "signup", "login", "search", "pagination", "pager", "widget", "toolbar", "aside",
 }
+#: Words that change nothing about the names above, as in "site-footer" and "comment-list".
+_FILLERS = {
+    "site", "page", "main", "primary", "secondary", "left", "right", "top", "bottom", "area", "list", "box", "bar",
+    "block", "section", "container", "wrapper", "inner", "posts", "links", "buttons", "form", "unit", "slot",
+}
 
 
 @dataclass
@@ -56,6 +65,9 @@ class _Container:
     tag: str
     score: float = 0.0
     inside_article: bool = False
+    hidden: bool = False
+    holds_article: bool = False
+    n_chars: int = 0  # of text outside links, in all of the container
 
 
 @dataclass
@@ -69,20 +81,18 @@ class Page:
 def parse(source: str) -> Page:
     """Reads a page, however badly closed its elements are."""
     page = Page([_Container("", -1, False, "")])
-    stack, parts, links, in_link, at = [0], [], 0, False, 0
+    stack, parts, links, in_link, at, worths = [0], [], 0, False, 0, []
 
     def flush() -> None:
         nonlocal links
         if parts:
             text = " ".join(html.unescape("".join(parts)).split())
             parts.clear()
-            here = page.containers[stack[-1]]
-            if text and not here.aside:
+            if text:
+                linked = min(links, len(text))
                 page.blocks.append((stack[-1], text))
-                worth = len(text) - 2 * min(links, len(text))
-                here.score += worth
-                if here.parent >= 0:
-                    page.containers[here.parent].score += worth / 2
+                worths.append(len(text) - 2 * linked)
+                page.containers[stack[-1]].n_chars += len(text) - linked
         links = 0
 
     while m := _TAG.search(source, at):
@@ -114,16 +124,43 @@ def parse(source: str) -> Page:
                         break
     parts.append(source[at:] if not source[at:].startswith("<") else "")
     flush()
+    _leave_asides(page)
+    for (where, _), worth in zip(page.blocks, worths):
+        here = page.containers[where]
+        if not here.aside:
+            here.score += worth
+            if here.parent >= 0:
+                page.containers[here.parent].score += worth / 2
+    page.blocks = [b for b in page.blocks if not page.containers[b[0]].aside]
     return page
 
 
+def _leave_asides(page: Page) -> None:
+    """Decides which of the containers that look like asides are, now that all is read."""
+    for c in reversed(page.containers[1:]):
+        above = page.containers[c.parent]
+        above.n_chars += c.n_chars
+        above.holds_article |= c.holds_article or c.tag in ("article", "main")
+    for c in page.containers[1:]:
+        # Articles inside an article are comments on it.
+        needed = c.holds_article and not c.inside_article and not c.hidden
+        most = 3 * c.n_chars > 2 * page.containers[0].n_chars
+        c.aside = page.containers[c.parent].aside or (c.aside and not needed and not most)
+
+
+def _names_aside(name: str) -> bool:
+    """Whether a class or id as a whole names an aside: "site-footer" does, "has-sidebar" doesn't."""
+    words = set(re.findall("[a-z]+", name))
+    return bool(words & _ASIDE_NAMES) and words <= _ASIDE_NAMES | _FILLERS
+
+
 def _open(page: Page, parent: int, tag: str, attributes: str) -> int:
     above, names, role, hidden = page.containers[parent], [], "", False
     classes = ""
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'").lower()
         if name in ("class", "id"):
-            names += re.findall(r"[a-z]+", value)
+            names += value.split()
             classes = value if name == "class" else classes
         elif name == "role":
             role = value
@@ -132,10 +169,10 @@ def _open(page: Page, parent: int, tag: str, attributes: str) -> int:
         else:
             hidden |= name == "hidden" or value == "true"
     article = above.inside_article or tag == "article"
-    named = bool(_ASIDE_NAMES & set(names)) and tag not in ("html", "body", "main", "article")
-    aside = above.aside or hidden or role in _ASIDE_ROLES or named or (tag in _ASIDE and not (tag == "header" and article))
+    named = any(map(_names_aside, names)) and tag not in ("html", "body", "main", "article")
+    aside = hidden or role in _ASIDE_ROLES or named or (tag in _ASIDE and not (tag == "header" and article))
     general = ".".join([tag, *sorted(set(re.sub("[0-9]+", "", classes).split()))])
-    page.containers.append(_Container(f"{above.path}/{general}", parent, aside, tag, inside_article=article))
+    page.containers.append(_Container(f"{above.path}/{general}", parent, aside, tag, inside_article=article, hidden=hidden))
     return len(page.containers) - 1
 
 
