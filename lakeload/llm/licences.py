@@ -66,21 +66,33 @@ SPELLINGS: tuple[tuple[str, str], ...] = (
     ("this software is licensed", "licensed"),
     ("released under", "licensed under"),
     ("distributed under the terms of", "licensed under"),
+    ("all rights reserved", ""),
 )
 
-#: A line that opens with a copyright mark and holds a year or a second mark.
-COPYRIGHT_LINE = r"^[^\p{L}]*(copyright|\(c\)|©).*(\d{4}|\(c\)|©).*$"
+#: Where the wording of a licence begins, in lower case.
+_WORDING = (
+    r"\b(?:permission (?:is|to)\b|(?:dual[ -])?licen[cs]ed\b|(?:released|distributed|available|provided) under\b|redistribution\b"
+    r"|all rights reserved|spdx-|everyone is permitted|this (?:software|work|program|file|library|code|package|project|source)\b"
+    r"|(?:the )?(?:mit|isc|apache|bsd|mozilla public|gnu [a-z ]{0,15}public) licen[cs]e)"
+)
+#: The end of a sentence, which the dot of an initial or of "Inc." before an address isn't.
+_END = r"(?<!\b(?:\p{L}|dr|jr|st))[.;](?=\s*$|\s+(?!and\b|[<(&]))"
+#: A mark with a year or a second mark, and the holder. It opens the line or follows a licence's name.
+COPYRIGHT = (
+    r"(?:^[^\p{L}]*|(\blicen[cs]e[\s\p{P}]+(?:\(mit\)\s+)?))"
+    rf"(?:(?:copyright|\(c\)|©)(?:(?!{_WORDING}|{_END}).){{0,100}}?(?:\d{{4}}|yyyy|<year>|\(c\)|©).*?(?:(?={_WORDING})|{_END}\s*|$))+"
+)
 
 
 def _canonical_line(line: Column) -> Column:
-    out = F.regexp_replace(F.lower(line), COPYRIGHT_LINE, "")
+    out = F.regexp_replace(F.lower(line), COPYRIGHT, "$1")
     for spelt, instead in SPELLINGS:
         out = F.replace(out, F.lit(spelt), F.lit(instead))
     return F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
 
 
 def canonical_lines(text: Column) -> Column:
-    """The lines of a text in lower case, without punctuation, copyright lines and empty
+    """The lines of a text in lower case, without punctuation, copyright statements and empty
     lines, in one spelling and with single blanks. Joined by blanks they are the canonical
     form of the text, however it was wrapped."""
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"[\r\n]+"), _canonical_line)
