@@ -9,6 +9,9 @@ in the same way, for notices that name a licence inside a longer text.
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +43,15 @@ software distributed under the License is distributed on an "AS IS" BASIS, WITHO
 CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
 governing permissions and limitations under the License."""
 
-#: Licence identifiers and the texts or one-line notices that stand for them.
+#: Full texts, in files named after the licence. What follows an underscore tells versions apart.
+TEXTS = Path(__file__).with_name("licence_texts")
+
+_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission.
+
+"""
+
+#: Licence identifiers and the short texts or one-line notices that stand for them.
 KNOWN: tuple[tuple[str, str], ...] = (
     ("Apache-2.0", _APACHE_NOTICE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -99,9 +110,28 @@ def canonical_lines(text: Column) -> Column:
     return F.filter(lines, lambda line: line != "")
 
 
-def digests(spark: SparkSession, known: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
-    """``licence`` and ``digest`` of the known texts, a few rows."""
-    table = spark.createDataFrame(list(known), "licence string, text string")
+def full_texts() -> list[tuple[str, str]]:
+    """Licence identifiers and full texts, in the forms in which they are passed on: with and
+    without what follows the terms, and short ones with or without a title and numbers."""
+    out = []
+    for file in sorted(TEXTS.glob("*.txt")):
+        licence, text = file.stem.split("_")[0], file.read_text(encoding="utf-8")
+        out.append((licence, text))
+        for end in re.finditer(r"END OF TERMS AND CONDITIONS|(?=\n *Exhibit A - )", text):
+            out += [(licence, text[: end.start()]), (licence, text[: end.end()])]
+    two = dict(out)["BSD-2-Clause"]
+    three = two.replace("THIS SOFTWARE IS", _ENDORSEMENT + "THIS SOFTWARE IS", 1)
+    for licence, text, titles in (
+        ("BSD-2-Clause", two, ("", "BSD 2-Clause License\n", "The 2-Clause BSD License\n", 'BSD 2-Clause "Simplified" License\n')),
+        ("BSD-3-Clause", three, ("", "BSD 3-Clause License\n", "The 3-Clause BSD License\n", 'BSD 3-Clause "New" or "Revised" License\n')),
+    ):
+        out += [(licence, title + body) for title in titles for body in (text, re.sub(r"(?m)^[1-3]\. ", "", text))]
+    return out + [("MIT", "The MIT License\n" + _MIT), ("MIT", "The MIT License (MIT)\n" + _MIT), ("ISC", "ISC License\n" + _ISC)]
+
+
+def digests(spark: SparkSession, known: tuple[tuple[str, str], ...] | None = None) -> DataFrame:
+    """``licence`` and ``digest`` of the known texts, a few rows; by default of all there are."""
+    table = spark.createDataFrame(list(known or (*KNOWN, *full_texts())), "licence string, text string")
     whole = F.array_join(canonical_lines(F.col("text")), " ")
     return table.groupBy(F.sha2(whole, 256).alias("digest")).agg(F.min("licence").alias("licence"))
 
