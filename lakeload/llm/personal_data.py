@@ -80,9 +80,10 @@ _SIDE = (WINDOW - CORE) // 2
 def _drawn(rng: np.random.Generator, kind: int) -> str:
     """An invented value of a kind, in one of its usual or less usual forms."""
     d = lambda n: "".join(map(str, rng.integers(0, 10, n)))
-    w = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), rng.integers(2, 9)))
+    w = lambda: "".join(rng.choice(letters, rng.integers(2, 9)))
+    letters = list("abcdefghijklmnopqrstuvwxyz" + "äéñöøü" * int(rng.random() < 0.3))
     if kind == 0:
-        return f"{w()}{rng.choice(['', '.', '_'])}{rng.choice([w(), d(2), ''])}x@{w()}{rng.choice(['', '-', d(1)])}{w()}.{rng.choice(['com', 'org', 'net', 'de'])}"
+        return f"{w()}{rng.choice(['', '.', '_'])}{rng.choice([w(), d(2), w() + d(2)])}@{w()}{rng.choice(['', '-', d(1)])}{w()}.{rng.choice(['com', 'org', 'net', 'de'])}"
     if kind == 1:
         return ".".join(map(str, rng.integers(0, 256, 4)))
     if kind == 2:
@@ -92,6 +93,8 @@ def _drawn(rng: np.random.Generator, kind: int) -> str:
     forms = (
         f"+{rng.integers(1, 99)} ({d(3)}) {d(3)}-{d(4)}", f"({d(3)}) {d(3)}-{d(4)}", f"{d(3)}-{d(3)}-{d(4)}",
         f"{d(3)}.{d(3)}.{d(4)}", f"+{rng.integers(1, 99)} {d(3)} {d(7)}", f"0{d(3)} {d(3)} {d(4)}",
+        f"0{d(3)} {d(7)}", f"0{d(2)} {d(8)}", f"(0{d(2)}) {d(7)}", f"(0{d(3)}) {d(6)}", f"{rng.integers(6, 10)}{d(4)} {d(5)}",
+        *[f"{rng.integers(2, 10)}{d(9)}"] * 4, f"0{d(10)}",
     )
     return str(rng.choice(forms))
 
@@ -104,15 +107,24 @@ def _decoy(rng: np.random.Generator) -> str:
     year = f"{rng.integers(1900, 2100)}"
     return str(rng.choice([
         hexed, key, year, f"{year}-{d(2)}-{d(2)}", f"{d(2)}:{d(2)}:{d(2)}", f"{d(1)}.{d(1)}", f"v{d(1)}.{d(2)}.{d(1)}",
-        d(int(rng.integers(1, 12))), f"${d(3)},{d(3)}.{d(2)}", f"{year}-{year}", f"{d(3)},{d(3)},{d(3)}", f"{d(2)} {d(3)}",
+        d(int(rng.integers(1, 9))), f"1{d(9)}", d(int(rng.integers(12, 16))), f"${d(3)},{d(3)}.{d(2)}", f"{year}-{year}", f"{d(3)},{d(3)},{d(3)}", f"{d(2)} {d(3)}",
     ]))
 
 
+def _unclear(text: str, spans: list[Span]) -> bool:
+    """Whether a number outside the spans may be a phone number in a form without a pattern."""
+    return any(
+        9 <= len(_digits(m[0])) <= 15 and all(m.end() <= a or m.start() >= b for a, _, b in spans)
+        for m in re.finditer(r"[0-9][0-9\x20().-]{7,}[0-9]", text)
+    )
+
+
 def labelled_windows(texts: list[str], count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Windows of characters with a tag for each: 0 outside, then begin and inside per kind.
 
     The surroundings are taken from ``texts``. Half of the windows keep what is there, with
-    the pattern spans as labels; in the others an invented value or a decoy is put in.
+    the pattern spans as labels, unless these leave a number unclear; in the others an invented
+    value or a decoy is put in.
     """
     rng = np.random.default_rng(seed)
     plain = [t for t in texts if t] or ["a "]
@@ -120,15 +132,16 @@ def labelled_windows(texts: list[str], count: int, seed: int = 0) -> tuple[np.nd
     x = np.full((count, WINDOW), 129, np.uint8)
     y = np.zeros((count, WINDOW), np.int64)
     for row in range(count):
+        spans = None
         if marked and rng.random() < 0.4:
             text, at = marked[rng.integers(len(marked))]
             low = max(0, at - int(rng.integers(0, WINDOW)))
             around = text[max(0, low - 100) : low + WINDOW + 100]
             spans, low = pattern_spans(around), min(low, 100)
-        else:
+        if spans is None or _unclear(around, spans):
             text = plain[rng.integers(len(plain))]
             cut = int(rng.integers(0, len(text)))
-            kind = int(rng.integers(-3, len(KINDS)))
+            kind = min(int(rng.integers(-3, len(KINDS) + 1)), len(KINDS) - 1)  # phone numbers, with most forms, twice
             value = _drawn(rng, kind) if kind >= 0 else _decoy(rng)
             before = re.sub("[0-9@]", "", text[max(0, cut - WINDOW) : cut]) + str(rng.choice([" ", " ", "\n", "(", ": "]))
             after = str(rng.choice([" ", " ", ". ", "\n", ", ", ")"])) + re.sub("[0-9@]", "", text[cut : cut + WINDOW])
@@ -144,8 +157,8 @@ def labelled_windows(texts: list[str], count: int, seed: int = 0) -> tuple[np.nd
     return x, y
 
 
-def train_tagger(docs: DataFrame, sample: int = 300, windows: int = 6_000, steps: int = 350) -> Tagger:
-    """Trains on the driver, in a few seconds, from at most twice ``sample`` documents: those
+def train_tagger(docs: DataFrame, sample: int = 300, windows: int = 12_000, steps: int = 900) -> Tagger:
+    """Trains on the driver, in less than a minute, from at most twice ``sample`` documents: those
     with the smallest id hashes, of all and of those with digits or at signs."""
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     some = docs.where(F.col("text") != "").select("doc_id", "text")
@@ -162,7 +175,7 @@ _PLAUSIBLE = (
     (r"[^\s@]+@[^\s@]+\.[^\s@]+", 0, 999),
     (r"[0-9]{1,3}(\.[0-9]{1,3}){3}", 4, 12),
     (r"[0-9]{4}([\x20.-]?[0-9]{4}){2}[\x20.-]?[0-9]{1,7}", 13, 19),
-    (r"\(?\+?[0-9]{1,4}\)?([\x20().-]{1,2}[0-9]{2,7}){2,5}", 9, 15),
+    (r"(?s:.*)", 9, 15),  # phone numbers have too many forms
 )
 
 
@@ -172,6 +185,21 @@ def _plausible(kind: int, value: str) -> bool:
     return bool(re.fullmatch(shape, value)) and least <= len(digits) <= most and (kind != 2 or _luhn(digits))
 
 
+def _completed(text: str, span: Span) -> Span:
+    """The span with the rest of a word or number that it begins or ends inside of, and
+    without signs at its end."""
+    a, kind, b = span
+    while b > a + 1 and not text[b - 1].isalnum():
+        b -= 1
+    same = str.isalnum if kind == 0 else str.isdecimal
+    least, most = max(0, a - WINDOW), min(len(text), b + WINDOW)
+    while a > least and same(text[a]) and same(text[a - 1]):
+        a -= 1
+    while b < most and same(text[b - 1]) and same(text[b]):
+        b += 1
+    return a, kind, b
+
+
 def _tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
     """Spans by the tagger for each text, windows of all texts tagged together."""
     where, rows, coded = [], [], [encode(t) for t in texts]
@@ -192,17 +220,18 @@ def _tagged_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
         own = own[: len(symbols)]
         kind = (own + 1) // 2
         edge = np.flatnonzero((np.diff(kind, prepend=0, append=0) != 0) | (np.append(own, 0) % 2 == 1))
-        spans = [(int(a), int(kind[a]) - 1, int(b)) for a, b in zip(edge[:-1], edge[1:]) if kind[a]]
-        out.append([s for s in spans if _plausible(s[1], text[s[0] : s[2]])])
+        spans = {_completed(text, (int(a), int(kind[a]) - 1, int(b))) for a, b in zip(edge[:-1], edge[1:]) if kind[a]}
+        out.append([s for s in sorted(spans) if _plausible(s[1], text[s[0] : s[2]])])
     return out
 
 
 def find_spans(texts: list[str], tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:
-    """For each text the pattern spans, and all spans: those and what the tagger adds beside them."""
+    """For each text the pattern spans, and all spans: those and what the tagger adds, which
+    is whatever lies beside them or is longer than the ones it overlaps."""
     out = []
     for text, more in zip(texts, _tagged_spans(texts, tagger)):
         base = pattern_spans(text)
-        added = [s for s in more if all(s[2] <= b[0] or s[0] >= b[2] for b in base)]
+        added = [s for s in more if all(s[2] <= b[0] or s[0] >= b[2] or s[2] - s[0] > b[2] - b[0] for b in base)]
         out.append((base, sorted(base + added)))
     return out
 
