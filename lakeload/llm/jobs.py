@@ -7,7 +7,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeload.llm import chat, language_model, licences, mixing, near_duplicates, neighbours, packing, personal_data, quality, web_text
+from lakeload.llm import (
+    chat, language_model, licences, mixing, near_duplicates, neighbours, packing, personal_data, prefix_trie, quality,
+    turn_repair, web_text, word_pieces,
+)
 from lakeload.llm.tables import saved, ship_library
 
 
@@ -84,3 +87,20 @@ def vector_neighbours(spark: SparkSession, tables_dir: str, every: int = 100) ->
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    return word_pieces.token_digests(_table(spark, tables_dir, "documents"), tokenizer_file(name="piece_bpe_32k.model"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each conversation; ``conversations`` names all of them."""
+    ship_library(turns.sparkSession)
+    return turn_repair.repair_report(turns, conversations)
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """All shared beginnings of conversations; ``conversations`` names all of them."""
+    ship_library(turns.sparkSession)
+    return prefix_trie.prefix_trie(turns, conversations)
