@@ -35,8 +35,9 @@ from lakeload.operators.latest import latest_per_key
 from lakeload.session import unique_suffix
 from lakeload.sources import fs
 
-# Most keys a batch may hold for its key list to be broadcast to every task that
-# scans the stored table; above it the batch and table keys are joined by a shuffle.
+
+# In a stage whose plan has a number of "files": the file that each row is to end up in.
+FILE_NUMBER = "_file_number"
 
 
 @dataclass
@@ -73,7 +74,7 @@ def _count_rows(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def _observed(obs: Observation) -> int:
-    return int(obs.get.get("rows", 0))
+    return int(obs.get["rows"])
 
 
 def write_insert(df: DataFrame, table: LakeTable, register: bool = True) -> WriteResult:
@@ -213,7 +214,12 @@ def _publish(spark: SparkSession, table: LakeTable, stage: str, plan: dict) -> N
     data = f"{stage}/data"
     if table.partition_by:
         if fs.has_data_files(spark, data):
-            staged = spark.read.schema(schema).option("basePath", data).parquet(data)
+            if "files" in plan:
+                numbered = schema.add(FILE_NUMBER, "int")
+                staged = spark.read.schema(numbered).option("basePath", data).parquet(data)
+                staged = staged.repartitionById(plan["files"], F.col(FILE_NUMBER)).drop(FILE_NUMBER)
+            else:
+                staged = spark.read.schema(schema).option("basePath", data).parquet(data)
             (
                 staged.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
@@ -257,6 +263,7 @@ def finish_pending_publishes(spark: SparkSession, table: LakeTable) -> list[str]
             continue
         plan = json.loads(text)
         _publish(spark, table, stage, plan)
+        fs.delete_own_dir(spark, stage)
         done.append(stage)
     return done
 
@@ -291,8 +298,10 @@ def write_upsert(
     spark = batch.sparkSession
     finish_pending_publishes(spark, table)
     keys, parts, order = list(table.keys), list(table.partition_by), list(table.order_by)
-    if not keys or not order:
-        raise ValueError("upsert needs keys and order_by")
+    if not keys:
+        raise ValueError("upsert needs keys")
+    # Without ordering columns any two versions are equal, and the incoming one wins.
+    version = F.struct(*[F.col(o) for o in order]) if order else F.lit(0)
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
@@ -313,7 +322,7 @@ def write_upsert(
         stored = target.select(
             *keys,
             *[F.col(p).alias(f"_s_{p}") for p in parts],
-            F.struct(*[F.col(o) for o in order]).alias("_s_ord"),
+            version.alias("_s_ord"),
             F.lit(True).alias("_present"),
         )
         # One row per key, however often it is stored: its newest version decides, and all
@@ -327,7 +336,7 @@ def write_upsert(
             )
         )
         decided = b.join(hits, keys, "left")
-        win = F.col("_stored").isNull() | (F.struct(*[F.col(o) for o in order]) >= F.col("_s_ord"))
+        win = F.col("_stored").isNull() | (version >= F.col("_s_ord"))
     else:
         place = ", ".join(["_present: boolean", *[f"_s_{p}: {schema[p].dataType.simpleString()}" for p in parts]])
         decided = b.withColumn("_stored", F.lit(None).cast(f"array<struct<{place}>>"))

@@ -3,9 +3,8 @@ every valid spec is loaded by its write operation into its target table.
 
 The run is planned with DataFrames (requests expanded, manifests parsed and
 validated, settings resolved); only the list of specs to execute, which is control
-metadata bounded by the manifests, reaches the driver. Each spec is one Spark load:
-read its landing folder, apply its table's SQL transform, conform to its target
-schema, write by op and register the table. A failing spec is recorded and the run
+metadata bounded by the manifests, reaches the driver. Each spec is one load
+(:mod:`lakeload.plans.loads`). A failing spec is recorded and the run
 goes on. Specs of different target tables are independent and run concurrently on
 the shared session; specs of one table run in request, job and step order. The run
 log is written as a table and read back.
@@ -13,29 +12,26 @@ log is written as a table and read back.
 
 from __future__ import annotations
 
-import re
+import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from lakeload.functions.schemas import parse_record_schemas, struct_of
+from lakeload.functions.settings import properties_by_key, table_properties
 from lakeload.operators.catalog import LakeTable, read_back
-from lakeload.operators.transform import conform_schema, split_required, sql_transform
-from lakeload.operators.writes import (
-    WriteResult,
-    write_bulk_insert,
-    write_delete,
-    write_insert,
-    write_overwrite_partitions,
-    write_overwrite_table,
-    write_upsert,
-)
+from lakeload.operators.transform import sql_transform
+from lakeload.operators.writes import write_insert
+from lakeload.plans.loads import Landing, SpecLoad, load_spec, stored_partitions
 from lakeload.plans.manifests import parse_specs, request_jobs, source_config, validate_specs
 from lakeload.sources import fs
-from lakeload.sources.files import scan_csv, scan_parquet
+from lakeload.sources.files import read_table
+
+log = logging.getLogger(__name__)
 
 RUN_PARALLELISM_CONF = "spark.lakeload.runParallelism"
 DEFAULT_RUN_PARALLELISM = 4
@@ -46,237 +42,6 @@ RUN_LOG_SCHEMA = (
 )
 
 
-# ----------------------------------------------------------------------------------
-# Table properties: what a table's properties file tells the load
-
-
-@dataclass(frozen=True)
-class TableProperties:
-    """How one table is loaded.
-
-    ``keys``, ``order_by`` and ``tie_break`` drive upserts and deletes; ``month_of``
-    names the date column whose 'yyyy-MM' becomes the ``partition`` column when the
-    properties file sits under a ``BY_MONTH`` folder (``NO_PARTITION`` leaves the table
-    unpartitioned); ``sql`` is the table's transform with ``<SRC>`` for the batch;
-    ``delete_when`` marks rows that delete their key in an upsert; ``loader`` picks a
-    reader other than the generic one for the declared format; ``keep`` lists lineage
-    columns kept next to the target schema's columns.
-    """
-
-    keys: tuple[str, ...]
-    order_by: tuple[str, ...]
-    tie_break: tuple[str, ...] = ()
-    month_of: str | None = None
-    partition: str = "part_month"
-    sql: str | None = None
-    delete_when: str | None = None
-    loader: str | None = None
-    keep: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = field(default=())
-
-
-# The transaction feed's transform: normalised type and remarks; everything else as landed.
-INVESTOR_TXN_SQL = r"""
-SELECT txn_id, folio_no, scheme_code, upper(trim(txn_type)) AS txn_type, txn_date, units, amount, nav,
-       status, channel, nullif(regexp_replace(remarks, '^\\s+|\\s+$', ''), '') AS remarks, op,
-       updated_at, source_file, landed_at, schema_version
-FROM <SRC>
-"""
-
-# Properties of the tables the manifests load, by lower-cased table name.
-TABLE_PROPERTIES: dict[str, TableProperties] = {
-    "investor_txn": TableProperties(
-        keys=("txn_id",),
-        order_by=("updated_at",),
-        tie_break=("landed_at", "source_file", "amount"),
-        month_of="txn_date",
-        partition="txn_month",
-        sql=INVESTOR_TXN_SQL,
-        delete_when="op = 'D'",
-    ),
-    "folio_master": TableProperties(
-        keys=("folio_no",), order_by=("snapshot_date",), month_of="snapshot_date", partition="snapshot_month"
-    ),
-    "nav_daily": TableProperties(
-        keys=("scheme_code", "nav_date"),
-        order_by=("landed_at", "source_file", "line_no"),
-        month_of="nav_date",
-        partition="nav_month",
-        loader="nav_lines",
-        keep=("source_file", "landed_at", "line_no"),
-    ),
-    "nav_vendor_b": TableProperties(
-        keys=("scheme_code", "nav_date"),
-        order_by=("landed_at", "source_file", "line_no"),
-        month_of="nav_date",
-        partition="nav_month",
-        loader="nav_lines",
-        keep=("source_file", "landed_at", "line_no"),
-    ),
-}
-
-
-def properties_for(table_name: str, property_key: str | None) -> TableProperties:
-    """The properties a spec's properties file names: the table's entry, with the
-    partition layout of the folder the file sits in."""
-    props = TABLE_PROPERTIES.get(table_name, TableProperties(keys=(), order_by=()))
-    by_month = bool(property_key) and "/BY_MONTH/" in property_key.upper()
-    if by_month and props.month_of:
-        return replace(props, partition_by=(props.partition,))
-    return replace(props, partition_by=())
-
-
-def partition_sql(props: TableProperties) -> dict[str, str]:
-    if props.partition_by and props.month_of:
-        return {props.partition: f"date_format({props.month_of}, 'yyyy-MM')"}
-    return {}
-
-
-# ----------------------------------------------------------------------------------
-# One spec
-
-
-@dataclass(frozen=True)
-class SpecLoad:
-    """A valid spec, resolved to absolute paths and declared schemas."""
-
-    request_id: int
-    job_pos: int
-    job_file_name: str
-    step_pos: int
-    table_name: str
-    step_name: str
-    op: str
-    database: str
-    property_key: str | None
-    source_path: str
-    target_path: str
-    format: str
-    separator: str | None
-    source_schema: str | None
-    target_schema: str | None
-
-
-def _stored_partitioning(spark: SparkSession, path: str) -> tuple[str, ...] | None:
-    """Partition columns of the table stored at ``path`` (first folder level), or None
-    if nothing is stored there yet."""
-    if not fs.has_data_files(spark, path):
-        return None
-    names = []
-    for sub in fs.list_subdirs(spark, path):
-        m = re.match(r"^([^=/]+)=", sub.rstrip("/").rsplit("/", 1)[-1])
-        if m and m.group(1) not in names:
-            names.append(m.group(1))
-    return tuple(names)
-
-
-def _read_source(spark: SparkSession, load: SpecLoad, props: TableProperties, schemas: dict, landing_root: str):
-    """The batch of a spec and the rows its loader rejected (or None)."""
-    if props.loader == "nav_lines":
-        from lakeload.plans.nav import classify_lines, good_lines, rejected_lines
-        from lakeload.sources.files import read_whole_files
-
-        folder = load.source_path[len(landing_root.rstrip("/")) + 1:]
-        classified = classify_lines(read_whole_files(spark, landing_root, folder, glob="*.csv"))
-        return good_lines(classified), rejected_lines(classified)
-    if load.format == "csv":
-        return scan_csv(spark, load.source_path, schemas[load.source_schema], sep=load.separator or ",", recursiveFileLookup="true"), None
-    return scan_parquet(spark, load.source_path, recursive=True), None
-
-
-def _with_kept(target: StructType, df: DataFrame, keep: tuple[str, ...]) -> StructType:
-    names = set(target.fieldNames())
-    extra = [StructField(c, df.schema[c].dataType, True) for c in keep if c in df.columns and c not in names]
-    return StructType(target.fields + extra)
-
-
-def load_spec(spark: SparkSession, load: SpecLoad, schemas: dict[str, StructType], landing_root: str) -> WriteResult:
-    """Load one spec into its target table; raises on any failure.
-
-    A table with no properties entry loads as landed, unpartitioned and without
-    keys, so only operations that need no key (inserts and overwrites) succeed.
-    """
-    if not fs.has_data_files(spark, load.source_path):
-        raise ValueError(f"source {load.source_path} is empty or absent")
-    for key in (load.source_schema, load.target_schema):
-        if key and key not in schemas:
-            raise ValueError(f"schema file {key} is absent or unreadable")
-    props = properties_for(load.table_name, load.property_key)
-    table = LakeTable(
-        path=load.target_path,
-        name=load.table_name,
-        database=load.database,
-        keys=props.keys,
-        order_by=props.order_by,
-        tie_break=props.tie_break,
-        partition_by=props.partition_by,
-    )
-    stored = _stored_partitioning(spark, table.path)
-    if load.op != "INSERT_OVERWRITE_TABLE" and stored is not None and stored != table.partition_by:
-        raise ValueError(
-            f"table {table.path} is partitioned by {list(stored)}, the spec asks for {list(table.partition_by)}"
-        )
-    spark.sparkContext.setJobDescription(f"ingest {load.step_name} ({load.op})")
-    try:
-        batch, rejects = _read_source(spark, load, props, schemas, landing_root)
-        batch = sql_transform(batch, props.sql)
-        if load.target_schema:
-            target = _with_kept(schemas[load.target_schema], batch, props.keep)
-            good, bad = split_required(conform_schema(batch, target, required="keep"), target)
-            bad = bad.withColumn("reason", F.lit("null_required"))
-        else:
-            good, bad = batch, None
-        derived = partition_sql(props)
-        if derived:
-            good = good.withColumns({k: F.expr(v) for k, v in derived.items()})
-        if not good.limit(1).count():
-            raise ValueError(f"source {load.source_path} holds no rows")
-        quarantine = LakeTable(path=table.path + "_quarantine", name=table.name + "_quarantine", database=table.database)
-        key_null = F.lit(False)
-        for k in props.keys:
-            key_null = key_null | F.col(k).isNull()
-        if load.op == "UPSERT":
-            write_insert(good.where(key_null).withColumn("reason", F.lit("null_key")), quarantine, register=False)
-            good = good.where(~key_null)
-        if bad is not None:
-            write_insert(bad, quarantine, register=False)
-        if rejects is not None:
-            write_insert(rejects, LakeTable(path=table.path + "_rejected_lines", name=table.name + "_rejected_lines", database=table.database), register=False)
-        return _write_by_op(load.op, good, table, props)
-    finally:
-        spark.sparkContext.setJobDescription(None)
-
-
-def _write_by_op(op: str, df: DataFrame, table: LakeTable, props: TableProperties) -> WriteResult:
-    if op in ("UPSERT", "DELETE") and not props.keys:
-        raise ValueError(f"{op} needs a record key, and table {table.name} declares none")
-    if op == "INSERT":
-        return write_insert(df, table)
-    if op == "BULK_INSERT":
-        return write_bulk_insert(df, table, (props.keys + props.order_by) or tuple(df.columns[:1]), 1_000_000)
-    if op == "UPSERT":
-        return write_upsert(df, table, F.expr(props.delete_when) if props.delete_when else None)
-    if op == "DELETE":
-        return write_delete(df, table)
-    if op == "INSERT_OVERWRITE":
-        return write_overwrite_partitions(df, table)
-    if op == "INSERT_OVERWRITE_TABLE":
-        return write_overwrite_table(df, table)
-    raise ValueError(f"unknown write operation {op}")
-
-
-def _error_text(exc: BaseException, roots: tuple[str, ...] = ()) -> str:
-    """The whole error, with the run's own folders left out of paths."""
-    text = f"{type(exc).__name__}: {exc}".strip()
-    for root in roots:
-        text = text.replace(root.rstrip("/") + "/", "")
-    return text
-
-
-# ----------------------------------------------------------------------------------
-# The run
-
-
 def plan_run(requests: DataFrame, manifests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The run's rejected rows, and its specs to load, both as DataFrames.
 
@@ -320,13 +85,39 @@ def plan_run(requests: DataFrame, manifests: DataFrame) -> tuple[DataFrame, Data
     return bad_jobs.unionByName(bad_specs), to_load
 
 
-def _resolve(root: str, key: str | None) -> str | None:
-    if key is None:
-        return None
+def resolve(root: str, key: str) -> str:
+    """A landing or target key as a path under its root."""
     return f"{root.rstrip('/')}/{key.strip().strip('/')}"
 
 
-def _groups(loads: list[SpecLoad]) -> list[list[SpecLoad]]:
+def spec_loads(specs: list[Row], landing_root: str, lake_root: str, step: tuple[str, ...]) -> list[SpecLoad]:
+    """Resolved specs as loads; ``step`` names the columns that tell when a spec runs."""
+    return [
+        SpecLoad(
+            step=tuple(r[c] for c in step), table_name=r["table_name"], step_name=r["step_name"], op=r["op"],
+            database=r["database"] or "default", property_key=r["property_key"],
+            source_path=resolve(landing_root, r["source_path"]), target_path=resolve(lake_root, r["target_path"]),
+            format=r["format"], separator=r["separator"], source_schema=r["source_schema"], target_schema=r["target_schema"],
+        )
+        for r in specs
+    ]
+
+
+def landing_for(loads: list[SpecLoad], property_files: DataFrame, schema_files: DataFrame, root: str) -> Landing:
+    """The properties and schemas that some loads cite; what is absent or can't be read is left
+    out, so that the load that needs it fails."""
+    keys = {k for ld in loads for k in (ld.source_schema, ld.target_schema) if k}
+    parsed = parse_record_schemas(schema_files.where(F.col("schema_key").isin(*keys))).persist() if keys else None
+    schemas: dict[str, StructType] = {}
+    for key in sorted(keys):
+        try:
+            schemas[key] = struct_of(parsed, key)
+        except ValueError:
+            continue
+    return Landing(root, properties_by_key(property_files, {ld.property_key for ld in loads}), schemas)
+
+
+def independent_groups(loads: list[SpecLoad]) -> list[list[SpecLoad]]:
     """Specs grouped so that specs sharing a target path or a catalog name land in one
     group, each group in run order."""
     parent: dict[str, str] = {}
@@ -348,10 +139,28 @@ def _groups(loads: list[SpecLoad]) -> list[list[SpecLoad]]:
     return list(grouped.values())
 
 
+def run_independently(spark: SparkSession, loads: list[SpecLoad], run: Callable[[list[SpecLoad]], list]) -> list:
+    """Runs groups of loads side by side, and the loads of a table one after the other."""
+    for db in sorted({ld.database for ld in loads}):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    parallel = int(spark.conf.get(RUN_PARALLELISM_CONF, str(DEFAULT_RUN_PARALLELISM)))
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return [result for part in pool.map(run, independent_groups(loads)) for result in part]
+
+
+def error_text(spark: SparkSession, exc: BaseException, *roots: str) -> str:
+    """The whole error, with the run's own folders left out of paths."""
+    text = f"{type(exc).__name__}: {exc}".strip()
+    for root in [r for root in roots for r in (fs.qualify(spark, root), root)]:
+        text = text.replace(root.rstrip("/") + "/", "")
+    return text
+
+
 def submit_run(
     spark: SparkSession,
     requests: DataFrame,
     manifests: DataFrame,
+    property_files: DataFrame,
     schema_files: DataFrame,
     landing_root: str,
     lake_root: str,
@@ -360,141 +169,110 @@ def submit_run(
     """Run every request: load each valid spec by its op, isolate failures, and return
     the run log (one row per rejected job, and one per spec of the others).
 
-    Relative landing keys resolve under ``landing_root``, target keys and schema keys
-    likewise under ``lake_root`` and the schema files table. The log is appended to
-    ``log_table`` (by default ``lakeload_runs.run_log`` under ``lake_root``) and read
+    Landing keys resolve under ``landing_root`` and target keys under ``lake_root``. The log is
+    appended to ``log_table`` (by default ``lakeload_runs.run_log`` under ``lake_root``) and read
     back from it.
     """
     rejected, to_load = plan_run(requests, manifests)
     ordered = to_load.orderBy("received_at", "request_id", "job_pos", "step_pos").collect()
-    schema_keys = {k for r in ordered for k in (r["source_schema"], r["target_schema"]) if k}
-    parsed = parse_record_schemas(schema_files.where(F.col("schema_key").isin(*schema_keys))) if schema_keys else None
-    schemas: dict[str, StructType] = {}
-    for key in sorted(schema_keys):
-        try:
-            schemas[key] = struct_of(parsed, key)
-        except Exception:
-            pass
+    loads = spec_loads(ordered, landing_root, lake_root, ("request_id", "job_pos", "job_file_name", "step_pos"))
+    landing = landing_for(loads, property_files, schema_files, landing_root)
 
-    loads = [
-        SpecLoad(
-            request_id=r["request_id"], job_pos=r["job_pos"], job_file_name=r["job_file_name"], step_pos=r["step_pos"],
-            table_name=r["table_name"], step_name=r["step_name"], op=r["op"], database=r["database"] or "default",
-            property_key=r["property_key"], source_path=_resolve(landing_root, r["source_path"]),
-            target_path=_resolve(lake_root, r["target_path"]), format=r["format"], separator=r["separator"],
-            source_schema=r["source_schema"], target_schema=r["target_schema"],
-        )
-        for r in ordered
-    ]
-    for db in sorted({ld.database for ld in loads}):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-
-    def run_group(group: list[SpecLoad]) -> list[tuple]:
+    def run(group: list[SpecLoad]) -> list[tuple]:
         out = []
         for ld in group:
             try:
-                res = load_spec(spark, ld, schemas, landing_root)
-                out.append((ld, "succeeded", None, int(res.rows_written)))
+                end = ("succeeded", None, int(load_spec(spark, ld, landing).rows_written))
             except Exception as exc:
-                out.append((ld, "failed", _error_text(exc, roots), None))
+                end = ("failed", error_text(spark, exc, landing_root, lake_root), None)
+            out.append((*ld.step, ld.table_name, ld.step_name, ld.op, *end))
         return out
 
-    roots = tuple(
-        r for root in (landing_root, lake_root) for r in {root, fs.qualify(spark, root)}
-    )
-    parallel = int(spark.conf.get(RUN_PARALLELISM_CONF, str(DEFAULT_RUN_PARALLELISM)))
-    results = []
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        for part in pool.map(run_group, _groups(loads)):
-            results.extend(part)
-    done = spark.createDataFrame(
-        [
-            (ld.request_id, ld.job_pos, ld.job_file_name, ld.step_pos, ld.table_name, ld.step_name, ld.op, status, err, n)
-            for ld, status, err, n in results
-        ],
-        RUN_LOG_SCHEMA,
-    )
-    log = rejected.unionByName(done)
+    entries = rejected.unionByName(spark.createDataFrame(run_independently(spark, loads, run), RUN_LOG_SCHEMA))
     log_table = log_table or LakeTable(path=f"{lake_root.rstrip('/')}/_run_log", name="run_log", database="lakeload_runs")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{log_table.database}`")
-    write_insert(log, log_table)
+    write_insert(entries, log_table)
     return read_back(spark, log_table).select(*[f.split(" ")[0] for f in RUN_LOG_SCHEMA.split(", ")])
 
 
 # ----------------------------------------------------------------------------------
-# Per-table transforms, applied to each table's incoming rows
+# The whole lake anew
+
+REBUILT_SCHEMA = (
+    "target_key string, partition string, table_name string, op string, succeeded boolean, n_rows bigint"
+)
+
 
+def newest_specs(manifests: DataFrame) -> DataFrame:
+    """The settings of the newest valid spec of every target: the one uploaded last, then the
+    greatest manifest and step."""
+    specs = validate_specs(parse_specs(manifests)).where("valid")
+    found = specs.select("manifest_key", "step_pos", "target_key", "property_key").join(
+        manifests.select("manifest_key", "uploaded_at"), "manifest_key"
+    )
+    newest = found.groupBy("target_key").agg(F.max(F.struct("uploaded_at", "manifest_key", "step_pos", "property_key")).alias("s"))
+    return newest.select("target_key", "s.manifest_key", "s.step_pos", "s.property_key").join(
+        source_config(specs), ["manifest_key", "step_pos"]
+    )
 
-def incoming_rows(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The rows each known table receives, from the given tables: the transaction
-    feed, the folio dumps, and the good lines of each NAV vendor's files."""
-    from lakeload.plans.nav import classify_lines, good_lines
-    from lakeload.sources.files import read_table
 
-    nav_good = good_lines(classify_lines(read_table(spark, tables_dir, "nav_csv_files")))
-    return {
-        "investor_txn": read_table(spark, tables_dir, "investor_txn_changes"),
-        "folio_master": read_table(spark, tables_dir, "folio_snapshots"),
-        "nav_daily": nav_good.where(F.col("source_file").startswith("LANDING_DATA/NAV_DAILY/")),
-        "nav_vendor_b": nav_good.where(F.col("source_file").startswith("LANDING_DATA/NAV_VENDOR_B/")),
-    }
+def partition_label(columns: tuple[str, ...]) -> Column:
+    """A row's partition as its folder is named, null without partition columns."""
+    if not columns:
+        return F.lit(None).cast("string")
+    names = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))) for c in columns]
+    return F.concat_ws("/", *names)
 
 
-def sql_transform_per_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every properties file named by a valid spec: the table's SQL transform and
-    partition layout, applied to the rows the table receives.
+def rebuild_lake(
+    spark: SparkSession,
+    manifests: DataFrame,
+    property_files: DataFrame,
+    schema_files: DataFrame,
+    landing_root: str,
+    lake_root: str,
+) -> DataFrame:
+    """Load every target table once, by its newest valid spec, into an empty folder.
 
-    One row per (table_name, property_key) with the transform text, the partition
-    columns, the columns the transform yields, and the rows going in and coming out
-    (null for a table with no incoming rows in the given tables). All transforms are
-    counted in one job over a union of their outputs.
+    Returns the rows of each table's partitions, counted from the tables read back. A table that
+    holds no rows has one row without partition, and so has one whose load failed, with n_rows
+    null. ``lake_root`` must be a new folder.
     """
-    from functools import reduce
+    loads = spec_loads(newest_specs(manifests).collect(), landing_root, lake_root, ("target_key",))
+    landing = landing_for(loads, property_files, schema_files, landing_root)
 
-    from lakeload.sources.files import read_table
+    def run(group: list[SpecLoad]) -> list[tuple]:
+        out = []
+        for ld in group:
+            try:
+                load_spec(spark, ld, landing)
+                out.append((ld, True))
+            except Exception as exc:
+                log.warning("%s: %s", ld.step_name, error_text(spark, exc, landing_root, lake_root))
+                out.append((ld, False))
+        return out
 
-    specs = validate_specs(parse_specs(read_table(spark, tables_dir, "job_manifests")))
-    named = (
-        specs.where("valid")
-        .select(F.lower(F.trim("table_name")).alias("table_name"), F.trim("property_key").alias("property_key"))
-        .distinct()
-        .orderBy("table_name", "property_key")
-        .collect()
-    )
-    batches = incoming_rows(spark, tables_dir)
-    described, counts, seen = [], [], {}
-    for r in named:
-        props = properties_for(r.table_name, r.property_key)
-        batch = batches.get(r.table_name)
-        out_cols = None
-        if batch is not None:
-            out = sql_transform(batch, props.sql)
-            derived = partition_sql(props)
-            if derived:
-                out = out.withColumns({k: F.expr(v) for k, v in derived.items()})
-            out_cols = out.columns
-            # Property files of one table with the same transform and layout share one count.
-            signature = (r.table_name, props.sql, props.partition_by)
-            if signature not in seen:
-                seen[signature] = len(seen)
-                tag = F.lit(seen[signature]).alias("transform_id")
-                counts.append(batch.select(tag, F.lit(1).alias("side")))
-                counts.append(out.select(tag, F.lit(2).alias("side")))
-            described.append((r.table_name, r.property_key, props.sql, list(props.partition_by), out_cols, seen[signature]))
-        else:
-            described.append((r.table_name, r.property_key, props.sql, list(props.partition_by), out_cols, None))
-    info = spark.createDataFrame(
-        described,
-        "table_name string, property_key string, transform_sql string, partition_by array<string>, "
-        "output_columns array<string>, transform_id int",
+    done = run_independently(spark, loads, run)
+    ends = spark.createDataFrame(
+        [(*ld.step, ld.table_name, ld.op, ok) for ld, ok in done], "target_key string, table_name string, op string, succeeded boolean"
     )
-    if not counts:
-        return info.select(
-            *[c for c in info.columns if c != "transform_id"],
-            F.lit(None).cast("bigint").alias("rows_in"),
-            F.lit(None).cast("bigint").alias("rows_out"),
-        )
-    totals = reduce(DataFrame.unionByName, counts).groupBy("transform_id").agg(
-        F.count_if(F.col("side") == 1).alias("rows_in"), F.count_if(F.col("side") == 2).alias("rows_out")
+    counts = [
+        spark.read.parquet(ld.target_path)
+        .groupBy(F.lit(ld.step[0]).alias("target_key"), partition_label(stored_partitions(spark, ld.target_path)).alias("partition"))
+        .count()
+        for ld, ok in done
+        if ok and stored_partitions(spark, ld.target_path) is not None
+    ]
+    found = reduce(DataFrame.unionByName, counts) if counts else spark.createDataFrame([], "target_key string, partition string, count long")
+    n_rows = F.when(F.col("succeeded"), F.coalesce("count", F.lit(0)))
+    return ends.join(found, "target_key", "left").withColumn("n_rows", n_rows).select(
+        *[f.split(" ")[0] for f in REBUILT_SCHEMA.split(", ")]
     )
-    return info.join(totals, "transform_id", "left").drop("transform_id")
+
+
+# ----------------------------------------------------------------------------------
+# Queries over properties files
+
+
+def resolve_table_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record keys, ordering column, partition columns and SQL of every properties file."""
+    return table_properties(read_table(spark, tables_dir, "property_files"))

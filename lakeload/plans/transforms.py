@@ -7,9 +7,16 @@ a table load, so a table's transform can do any of these between read and write.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeload.functions.settings import properties_by_key
 from lakeload.operators.transform import sql_transform
+from lakeload.plans.manifests import parse_specs, source_config, validate_specs
+from lakeload.plans.nav import NAV_COLUMNS, classify_lines, good_lines
 from lakeload.plans.txn import load_txn
 from lakeload.sources.files import read_table
 
@@ -139,3 +146,77 @@ SELECT txn_id,
        coalesce(channel, 'UNKNOWN') AS channel
 FROM investor_txn_changes
 """
+
+
+# The table that holds what lands in each folder; vendor files are read line by line.
+LANDED_TABLES = {
+    "LANDING_DATA/INVESTOR_TXN": "investor_txn_changes",
+    "LANDING_DATA/FOLIO_MASTER": "folio_snapshots",
+    "LANDING_DATA/SCHEME_MASTER": "fund_schemes",
+    "LANDING_DATA/MUTUAL_FUND": "fund_schemes",
+    "LANDING_DATA/SIP_REGISTRATIONS": "sip_registrations",
+    "LANDING_DATA/BROKERAGE_PAYOUTS": "brokerage_payouts",
+}
+
+
+def landed_rows(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame | None:
+    """The rows that land in a folder, or None for a folder without data."""
+    if folder in LANDED_TABLES:
+        return read_table(spark, tables_dir, LANDED_TABLES[folder])
+    files = read_table(spark, tables_dir, "nav_csv_files").where(F.col("file_path").startswith(folder + "/"))
+    return None if files.isEmpty() else good_lines(classify_lines(files)).select(*NAV_COLUMNS)
+
+
+def sql_transform_per_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table's own SQL, as its properties file has it, applied to the rows the table
+    receives.
+
+    One row per landing folder and properties file that valid specs name together: the SQL, the
+    partition columns, the columns that come out, the rows going in and coming out, and what is
+    wrong if the SQL can't run (then nothing comes out). All rows are counted in one job.
+    """
+    specs = validate_specs(parse_specs(read_table(spark, tables_dir, "job_manifests"))).where("valid")
+    named = source_config(specs).join(specs.select("manifest_key", "step_pos", "property_key"), ["manifest_key", "step_pos"])
+    named = named.select("table_name", "source_path", "property_key").distinct().orderBy("source_path", "property_key").collect()
+    properties = properties_by_key(read_table(spark, tables_dir, "property_files"), {r.property_key for r in named})
+    batches = {folder: landed_rows(spark, tables_dir, folder) for folder in {r.source_path for r in named}}
+
+    described, counts, counted = [], [], {}
+
+    def count(df: DataFrame, *what: str) -> int:
+        """Number under which the rows of ``df`` are counted, once for the same SQL and rows."""
+        if what not in counted:
+            counted[what] = len(counted)
+            counts.append(df.select(F.lit(counted[what]).alias("id")))
+        return counted[what]
+
+    for r in named:
+        props, batch, out, problem = properties.get(r.property_key), batches[r.source_path], None, None
+        if props is None:
+            problem = "the properties file is absent"
+        elif batch is None:
+            problem = "nothing has landed"
+        else:
+            try:
+                out = sql_transform(batch, props.sql)
+            except AnalysisException as exc:
+                problem = exc.getCondition() or "the SQL is invalid"
+        described.append(
+            (
+                r.table_name, r.property_key, props and props.sql, list(props.partition_by) if props else None,
+                out.columns if out is not None else None, problem,
+                count(batch, r.source_path) if batch is not None else None,
+                count(out, r.source_path, props.sql or "") if out is not None else None,
+            )
+        )
+    info = spark.createDataFrame(
+        described,
+        "table_name string, property_key string, transform_sql string, partition_by array<string>, "
+        "output_columns array<string>, problem string, rows_before int, rows_after int",
+    )
+    none = spark.createDataFrame([], "id int")
+    totals = reduce(DataFrame.unionByName, counts, none).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    for side, name in (("rows_before", "rows_in"), ("rows_after", "rows_out")):
+        info = info.join(totals.select(F.col("id").alias(side), F.col("n").alias(name)), side, "left")
+    rows = [F.when(F.col(side).isNotNull(), F.coalesce(name, F.lit(0))).alias(name) for side, name in (("rows_before", "rows_in"), ("rows_after", "rows_out"))]
+    return info.select("table_name", "property_key", "transform_sql", "partition_by", "output_columns", "problem", *rows)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeload.functions.columns import month_of
 from lakeload.functions.schemas import parse_record_schemas, struct_of
+from lakeload.operators.asof import totals_as_of
 from lakeload.operators.catalog import LakeTable, catalog_sync, files_schema, read_back
 from lakeload.operators.transform import conform_schema, split_required
 from lakeload.operators.writes import (
@@ -470,6 +471,22 @@ def apply_txn_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_back(spark, table).select(*LAKE_COLUMNS)
 
 
+def apply_txn_daily_batches_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals of every month partition as it stood after each landing date, from the history that
+    the daily replay commits."""
+    txn, root = load_txn(spark, tables_dir), new_lake_dir(spark, "txn_as_of")
+    history = LakeTable(f"{root}/investor_txn_as_of", "investor_txn_as_of", DATABASE, partition_by=("txn_month",))
+    apply_daily_batches(txn, txn_table(f"{root}/investor_txn_replayed", "investor_txn_replayed"), history)
+    found = totals_as_of(
+        read_back(spark, history), txn.select(landing_day(txn).alias("as_of_date")), "txn_month",
+        {"units_total": "units", "amount_total": "amount"}, "updated_at",
+    )
+    return found.select(
+        "as_of_date", "txn_month", "n_rows", F.col("units_total").cast("decimal(28,4)"), F.col("amount_total").cast("decimal(28,2)"),
+        F.col("updated_at").alias("newest_updated_at"),
+    )
+
+
 # ----------------------------------------------------------------------------------
 # Continuous upserts of landed feed files
 

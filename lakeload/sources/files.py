@@ -16,11 +16,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def scan_parquet(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     schema: StructType | str | None = None,
     recursive: bool = False,
 ) -> DataFrame:
-    """Read every Parquet file under a landing root.
+    """Read every Parquet file under a landing root, or under each of several paths.
 
     Without a schema the files describe themselves and their schemas are merged, so
     files written before a column was added read that column as null. With a schema
@@ -33,7 +33,7 @@ def scan_parquet(
         reader = reader.option("mergeSchema", "true")
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.parquet(path)
+    return reader.parquet(*([path] if isinstance(path, str) else path))
 
 
 def scan_csv(
