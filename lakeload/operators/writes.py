@@ -21,7 +21,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from lakeload.operators.catalog import (
     LakeTable,
@@ -215,7 +215,7 @@ def _publish(spark: SparkSession, table: LakeTable, stage: str, plan: dict) -> N
     if table.partition_by:
         if fs.has_data_files(spark, data):
             if "files" in plan:
-                numbered = schema.add(FILE_NUMBER, "int")
+                numbered = StructType([*schema.fields, StructField(FILE_NUMBER, IntegerType())])
                 staged = spark.read.schema(numbered).option("basePath", data).parquet(data)
                 staged = staged.repartitionById(plan["files"], F.col(FILE_NUMBER)).drop(FILE_NUMBER)
             else:

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeload.functions.columns import month_of
 from lakeload.functions.schemas import parse_record_schemas, struct_of
 from lakeload.operators.asof import totals_as_of
-from lakeload.operators.catalog import LakeTable, catalog_sync, files_schema, read_back
+from lakeload.operators.catalog import LakeTable, catalog_sync, current_schema, files_schema, read_back
+from lakeload.operators.compact import compact, data_files
 from lakeload.operators.transform import conform_schema, split_required
 from lakeload.operators.writes import (
     finish_pending_publishes,
@@ -26,7 +28,9 @@ from lakeload.operators.writes import (
 )
 from lakeload.plans.pipeline import TableSpec, ingest_table
 from lakeload.plans.txn import TXN_COLUMNS, TXN_ORDER, TXN_TIE_BREAK, latest_versions, load_txn, null_key_rows
-from lakeload.session import new_lake_dir
+from lakeload.session import new_checkpoint_dir, new_lake_dir
+from lakeload.sources import fs
+from lakeload.sources.declared_csv import CsvFormat, declared_rows, numbered_lines
 from lakeload.sources.files import read_table
 
 DATABASE = "fund_raw_lake"
@@ -487,6 +491,37 @@ def apply_txn_daily_batches_as_of(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def load_csv_history(spark: SparkSession, path: str, schema: StructType, table: LakeTable) -> DataFrame:
+    """Load a CSV export of the transaction history, however large its file is.
+
+    Good lines go to ``table`` with their line number, typed by the declared schema; lines with a
+    wrong number of fields or a required value missing go to its quarantine table with the reason.
+    Returns both, one row per line.
+    """
+    stage = new_checkpoint_dir(spark, "csv_history")
+    lines = numbered_lines(spark, [path], ",".join(schema.fieldNames()), f"{stage}/lines")
+    declared_rows(lines, schema, schema, CsvFormat()).write.parquet(f"{stage}/rows")
+    rows = spark.read.parquet(f"{stage}/rows")
+    reason = F.when(F.col("reason").startswith("missing_"), "missing_value").otherwise(F.col("reason"))
+    write_insert(rows.where("reason IS NULL").select("line_no", *schema.fieldNames()), table)
+    rejected = quarantine_table(table)
+    write_insert(rows.where("reason IS NOT NULL").select("line_no", "line", reason.alias("reason")), rejected)
+    fs.delete_own_dir(spark, stage)
+    bad = read_back(spark, rejected).select("line_no", "reason")
+    return bad.unionByName(read_back(spark, table), allowMissingColumns=True).select("line_no", "reason", *schema.fieldNames())
+
+
+def compaction_report(spark: SparkSession, table: LakeTable) -> DataFrame:
+    """Compact a table, and count the rows and data files of each partition before and after."""
+    schema = current_schema(spark, table)
+    count = lambda name: data_files(spark, table, schema).groupBy(*table.partition_by).agg(F.sum("n").alias("n_rows"), F.count("file").alias(name))
+    before = count("n_files_before").drop("n_rows").collect()  # one row per partition, kept from before the change
+    compact(spark, table)
+    kinds = ", ".join(f"{p} string" for p in table.partition_by)
+    before = spark.createDataFrame(before, f"{kinds}, n_files_before long")
+    return count("n_files_after").join(before, list(table.partition_by)).select(*table.partition_by, "n_rows", "n_files_before", "n_files_after")
+
+
 # ----------------------------------------------------------------------------------
 # Continuous upserts of landed feed files
 
@@ -509,12 +544,28 @@ def stream_txn_upserts(
     The stream takes files oldest first by modification time, which the landing
     process sets to the file's landing time.
     """
-    from lakeload.streaming.incremental import landing_stream, run_available
     from lakeload.streaming.upserts import FileOrderedUpsertSink, quarantine_for
 
     sink = FileOrderedUpsertSink(
         table, quarantine_for(table), checkpoint, F.col("op") == "D", TXN_FILE_ORDER, prepare=with_month
     )
+    _drain_txn_files(spark, folder, sink, checkpoint, max_files_per_trigger, sink_wrapper)
+
+
+def stream_txn_versions(
+    spark: SparkSession, folder: str, table: LakeTable, checkpoint: str, max_files_per_trigger: int = 1, sink_wrapper=None
+) -> None:
+    """Like :func:`stream_txn_upserts`, but ``table`` keeps every version that was ever live, with
+    the files that made it live and ended it."""
+    from lakeload.streaming.upserts import VersionHistorySink, quarantine_for
+
+    sink = VersionHistorySink(table, quarantine_for(table), checkpoint, F.col("op") == "D", prepare=with_month)
+    _drain_txn_files(spark, folder, sink, checkpoint, max_files_per_trigger, sink_wrapper)
+
+
+def _drain_txn_files(spark: SparkSession, folder: str, sink, checkpoint: str, max_files_per_trigger: int, sink_wrapper) -> None:
+    from lakeload.streaming.incremental import landing_stream, run_available
+
     if sink_wrapper is not None:
         sink = sink_wrapper(sink)
     stream = landing_stream(spark, folder, TXN_LANDING_SCHEMA, max_files_per_trigger=max_files_per_trigger)
