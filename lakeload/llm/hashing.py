@@ -52,7 +52,10 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray,
         if len(starts):
             lengths = np.diff(starts, append=len(part))
             place = np.arange(starts[0], len(part), dtype=np.int32) - np.repeat(starts.astype(np.int32), lengths)
-            sums = np.add.reduceat(_BYTE[part[starts[0] :]] * _PLACE[place & 4095], starts - starts[0])
+            factor = _PLACE[place & 4095]
+            if lengths.max() > len(_PLACE):  # later stretches of a long word get other factors, odd as well
+                factor ^= mix((place >> 12).astype(np.uint64)) << np.uint64(1)
+            sums = np.add.reduceat(_BYTE[part[starts[0] :]] * factor, starts - starts[0])
             second = np.append(part, 32)[starts + 1]
             ends_there = np.isin(starts + 1, inner) | _BLANK[second]
             lead = _LOWER[part[starts]].astype(np.int64) * 256 + np.where(ends_there, 0, _LOWER[second])

@@ -162,17 +162,30 @@ def fit_log_bilinear(pairs: np.ndarray, width: int = 32, noise: float = 10.0, st
     return (score - np.log(np.exp(score).sum(1, keepdims=True))) / np.log(10)
 
 
-def train(docs: DataFrame, counts: DataFrame, frequent: int = 500_000) -> LanguageModel:
+def commonest(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest words and their counts, commonest first. They are all words above some count,
+    the lowest for which there are ``most`` of them or fewer, so no task sends more than its share."""
+    words = counts.where(F.col("word") != END)
+    tally = words.groupBy("n").count().orderBy(F.desc("n")).toPandas()  # one row per different count
+    enough = tally["n"][tally["count"].cumsum() <= most]
+    if enough.empty:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    top = words.where(F.col("n") >= int(enough.min())).toArrow()
+    word, n = (top[c].to_numpy() for c in ("word", "n"))
+    order = np.lexsort((word, -n))
+    return word[order], n[order]
+
+
+def train(docs: DataFrame, counts: DataFrame, frequent: int = 300_000) -> LanguageModel:
     """The model of the training documents ``docs``, whose ``counts`` are :func:`word_counts`.
 
-    Only the ``frequent`` commonest words, the class counts and one row per group of words
+    At most the ``frequent`` commonest words, the class counts and one row per group of words
     come to the driver.
     """
     group = 1 + SINGLE + F.shiftright(F.col("word").bitwiseAND(0xFFFF) * 40503, 8).bitwiseAND(GROUPS - 1)
     sizes = counts.groupBy(F.when(F.col("word") == END, 0).otherwise(group).alias("class"))
     sizes = sizes.agg(F.sum("n").alias("n"), F.count("n").alias("distinct")).toPandas()
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    words, n = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    words, n = commonest(counts, frequent)
     in_class, types = np.zeros(CLASSES), np.zeros(CLASSES)
     in_class[sizes["class"].to_numpy(np.int64)], types[sizes["class"].to_numpy(np.int64)] = sizes["n"], sizes["distinct"]
     tokens, distinct = int(in_class.sum()), int(types.sum())
