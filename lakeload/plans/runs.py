@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from lakeload.functions.schemas import parse_record_schemas, struct_of
 from lakeload.functions.settings import properties_by_key, table_properties
 from lakeload.operators.catalog import LakeTable, read_back
-from lakeload.operators.transform import sql_transform
+from lakeload.operators.runs import run_verdict
 from lakeload.operators.writes import write_insert
 from lakeload.plans.loads import Landing, SpecLoad, load_spec, stored_partitions
 from lakeload.plans.manifests import parse_specs, request_jobs, source_config, validate_specs
@@ -194,6 +194,31 @@ def submit_run(
     return read_back(spark, log_table).select(*[f.split(" ")[0] for f in RUN_LOG_SCHEMA.split(", ")])
 
 
+def log_by_table(entries: DataFrame, manifests: DataFrame) -> DataFrame:
+    """Per request and target table, how the specs of a run log ended and what they wrote. Rejected
+    specs count under the table they ask for; entries that name none have table_name null."""
+    name = F.lower(F.trim("table_name"))
+    asked = parse_specs(manifests).select(F.col("manifest_key").alias("job_file_name"), "step_pos", F.when(name != "", name).alias("table_name"))
+    named = entries.drop("table_name").join(asked, ["job_file_name", "step_pos"], "left")
+    ended = [F.count_if(F.col("status") == s).alias(f"n_{s}") for s in ("succeeded", "failed", "rejected")]
+    return named.groupBy("request_id", "table_name").agg(
+        F.count(F.lit(1)).alias("n_specs"), *ended, F.coalesce(F.sum("rows_written"), F.lit(0)).alias("rows_written")
+    )
+
+
+def log_verdicts(entries: DataFrame, requests: DataFrame) -> DataFrame:
+    """For every request, whether its loads in a run log are complete, failed or all succeeded. A
+    load that has ended is a completed or a failed step; the usual verdict follows from that."""
+    count = lambda *status: F.count_if(F.col("status").isin(*status))
+    counts = entries.groupBy("request_id").agg(
+        count("succeeded", "failed").alias("n_submitted"), count("rejected").alias("n_rejected"),
+        count("succeeded").alias("n_completed"), count("failed").alias("n_error"),
+    )
+    whole = requests.select("request_id").join(counts, "request_id", "left").na.fill(0).withColumn("run_id", F.col("request_id"))
+    verdicts = run_verdict(whole.withColumns({"n_pending": F.lit(0), "n_running": F.lit(0)}))
+    return whole.select("run_id", "request_id", "n_submitted", "n_rejected").join(verdicts, "run_id").drop("run_id")
+
+
 # ----------------------------------------------------------------------------------
 # The whole lake anew
 
