@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.plans.txn import confirmed_transactions, latest_versions, load_txn
+from lakeload.plans.txn import CONFIRMED_TXN_SQL, LATEST_TXN_SQL, confirmed_transactions, latest_versions, load_txn
 from lakeload.sources.files import read_table
 
 #: The transaction feed starts and ends with these months.
 FIRST_MONTH, LAST_DAY = "2024-01-01", "2025-12-31"
 
 
-def _month_number(day) -> F.Column:
+def _month_number(day: str | Column) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
@@ -67,11 +67,8 @@ def brokerage_to_recover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recoverable_payouts(read_table(spark, tables_dir, "brokerage_payouts"), load_txn(spark, tables_dir))
 
 
-BROKERAGE_TO_RECOVER_SQL = """
-WITH latest AS (
-  SELECT * FROM investor_txn_changes WHERE txn_id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY updated_at DESC, landed_at DESC, source_file DESC, amount DESC NULLS LAST) = 1
-), judged AS (
+BROKERAGE_TO_RECOVER_SQL = f"""
+WITH latest AS ({LATEST_TXN_SQL}), judged AS (
   SELECT p.*, CASE WHEN l.txn_id IS NULL THEN 'unknown_txn' WHEN l.op = 'D' OR l.status <> 'CONFIRMED' THEN 'not_confirmed'
     WHEN row_number() OVER (PARTITION BY p.txn_id ORDER BY p.paid_on, p.payout_id) > 1 THEN 'paid_before' END AS reason
   FROM brokerage_payouts p LEFT JOIN latest l USING (txn_id))
@@ -79,12 +76,10 @@ SELECT payout_id, txn_id, upper(trim(distributor_code)) AS distributor_code, pai
 FROM judged WHERE reason IS NOT NULL
 """
 
-SIP_MISSED_INSTALMENTS_SQL = """
+SIP_MISSED_INSTALMENTS_SQL = f"""
 WITH paid AS (
-  SELECT DISTINCT folio_no, scheme_code, date_trunc('month', txn_date)::DATE AS m FROM (
-    SELECT * FROM investor_txn_changes WHERE txn_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY updated_at DESC, landed_at DESC, source_file DESC, amount DESC NULLS LAST) = 1)
-  WHERE op <> 'D' AND status = 'CONFIRMED' AND upper(trim(txn_type)) = 'SIP'
+  SELECT DISTINCT folio_no, scheme_code, date_trunc('month', txn_date)::DATE AS m
+  FROM ({CONFIRMED_TXN_SQL}) WHERE upper(trim(txn_type)) = 'SIP'
 ), due AS (
   SELECT sip_id, folio_no, scheme_code, unnest(generate_series(greatest(date_trunc('month', start_date), TIMESTAMP '2024-01-01'),
     date_trunc('month', least(end_date, cancelled_on, DATE '2025-12-31')), INTERVAL 1 MONTH))::DATE AS m FROM sip_registrations
