@@ -107,7 +107,7 @@ def parse(source: str) -> Page:
             in_link = not m[1]
         elif tag == "br":
             parts.append(" ")
-        elif tag in _RAW and not m[1] and not m[3].endswith("/"):
+        elif tag in _RAW and not m[1] and not (tag in ("svg", "math") and m[3].endswith("/")):
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at)
             at = end.end() if end else len(source)
             parts.append(" ")
@@ -122,7 +122,7 @@ def parse(source: str) -> Page:
                     if page.containers[stack[depth]].tag == tag:
                         del stack[depth:]
                         break
-    parts.append(source[at:] if not source[at:].startswith("<") else "")
+    parts.append("" if re.match("</?[a-z!?]", source[at:], re.I) else source[at:])  # unless a tag breaks off
     flush()
     _leave_asides(page)
     for (where, _), worth in zip(page.blocks, worths):
@@ -176,9 +176,22 @@ def _open(page: Page, parent: int, tag: str, attributes: str) -> int:
     return len(page.containers) - 1
 
 
+#: Containers that may hold an article. Lists, tables and quotations are parts of one.
+_WHOLES = {"", "html", "body", "main", "article", "section", "div", "td", "center"}
+
+
 def best_path(page: Page) -> str:
-    """Path of the container with the highest score, the first of equals."""
-    return max(page.containers, key=lambda c: c.score).path
+    """Path of the container that holds the main text as a whole.
+
+    That is the nearest ``article`` or ``main`` element around the container with the highest
+    score, as a headline or a second section may stand beside the longest part. On pages with
+    neither, it is that container itself, the first of equals.
+    """
+    best = max(range(len(page.containers)), key=lambda i: (page.containers[i].tag in _WHOLES, page.containers[i].score))
+    around = best
+    while around > 0 and page.containers[around].tag not in ("article", "main"):
+        around = page.containers[around].parent
+    return page.containers[around if around > 0 else best].path
 
 
 def text_at(page: Page, path: str) -> str | None:
