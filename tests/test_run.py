@@ -150,3 +150,22 @@ def test_rebuild_loads_each_target_by_its_newest_spec(spark, scratch_dir):
         ("T9", None): (False, None), ("T10", "m=2024-01/kind=a"): (True, 2), ("T10", "m=2024-01/kind=b"): (True, 1),
         ("T10", "m=2024-02/kind=a"): (True, 1), ("T10", f"m=2024-01/{empty}"): (True, 1),
     }
+
+
+def test_a_folder_that_is_loaded_twice_is_read_once(spark, scratch_dir, monkeypatch):
+    from lakeload.plans import loads, runs
+
+    root, read = f"{scratch_dir}/landing", []
+    spark.createDataFrame([_txn(i) for i in range(3)], TXN_DDL).write.parquet(f"{root}/IN")
+    wanted = [
+        loads.SpecLoad((i,), f"twice_{i}", f"twice_{i}_full", "INSERT", "run_test_db", "p", f"{root}/IN", f"{scratch_dir}/lake/{i}", "parquet")
+        for i in range(2)
+    ]
+    property_files = spark.createDataFrame([("p", "")], "property_key string, body string")
+    landing = runs.landing_for(wanted, property_files, spark.createDataFrame([], "schema_key string, body string"), root)
+    scan = loads.scan_parquet
+    monkeypatch.setattr(loads, "scan_parquet", lambda *a, **k: read.append(a) or scan(*a, **k))
+    spark.sql("CREATE DATABASE IF NOT EXISTS run_test_db")
+    assert [loads.load_spec(spark, ld, landing).rows_written for ld in wanted] == [3, 3]
+    assert len(read) == 1
+    assert [spark.read.parquet(ld.target_path).count() for ld in wanted] == [3, 3]
