@@ -69,13 +69,14 @@ def _encoder(path: str) -> WordIds:
     return _encoders[path]
 
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Tokenises whole texts, each closed by ``end_id``, and cuts the long ones.
 
-    One row per piece: doc_id, piece (from 0), start, length and the CRC-32 of its ids.
+    One row per piece: doc_id, piece (from 0), start, length, the CRC-32 of its ids, and the
+    ids as little-endian 32-bit numbers.
     A null or empty text is a piece of just the end token.
     """
 
@@ -87,7 +88,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: i
                 ids = encoder.encode(text or "") + end
                 for k, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
-                    rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part)))
+                    rows.append((doc, k, at // 4, len(part) // 4, zlib.crc32(part), part))
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")]).astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, PIECES)
@@ -167,7 +168,10 @@ def pack(items: DataFrame, capacity: int = 4096, per_partition: int = 100_000, r
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
-    """Every piece of every document with its sequence and its place there."""
+    """Every piece of every document with its token ids, its sequence and its place there.
+
+    A sequence is the ids of its pieces, in the order of their offsets.
+    """
     cut = pieces(docs, tokenizer_path, capacity, end_id).withColumn("item", F.monotonically_increasing_id())
     cut = saved(cut, "pieces")
     return cut.join(pack(cut, capacity), "item").drop("item")

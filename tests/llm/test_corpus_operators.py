@@ -170,6 +170,22 @@ def test_packing_is_exact(docs, empty):
     assert packing.packed_documents(empty, path).count() == 0
 
 
+def test_sequences_hold_the_token_ids(docs):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    want = sorted([*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1] for r in docs.collect())
+    sequences = collections.defaultdict(list)
+    parts = collections.defaultdict(list)
+    for r in packing.packed_documents(docs.withColumn("doc_id", F.monotonically_increasing_id()), path, 256).collect():
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        sequences[r.sequence_id].append((r.offset, ids))
+        parts[r.doc_id].append((r.piece, ids))
+    assert sorted(sum((ids for _, ids in sorted(own)), []) for own in parts.values()) == want
+    assert all(sum(len(ids) for o, ids in own if o < offset) == offset for own in sequences.values() for offset, _ in own)
+
+
 def test_repacking_closes_gaps(spark):
     items = spark.range(4_000).select(F.col("id").alias("item"), (F.pmod(F.xxhash64("id"), F.lit(90)) + 10).alias("length"))
     packed = packing.pack(items, capacity=100, per_partition=500)
