@@ -131,6 +131,26 @@ def test_quality_rejects_junk_only(spark):
     assert kept == {i for i, _ in good}
 
 
+def test_quality_tells_prose_from_its_words_in_another_order(spark):
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(60)]
+
+    def sentence(n):  # every word has three that may follow it
+        at, out = rng.randrange(60), []
+        for _ in range(n):
+            out.append(vocabulary[at])
+            at = (at * 7 + rng.choice((1, 5, 11))) % 60
+        return out
+
+    good = [sentence(80) for _ in range(80)]
+    mixed = [rng.sample(words, len(words)) for words in good]
+    rows = [(i, " ".join(words)) for i, words in enumerate(good + mixed)]
+    d = spark.createDataFrame(rows, "doc_id long, text string")
+    trusted = spark.createDataFrame([(i,) for i in range(40)], "doc_id long")
+    score = {r.doc_id: r.llr for r in quality.quality_rules(d, quality.gram_weights(d, trusted)).collect()}
+    assert min(score[i] for i in range(80)) > max(score[i] for i in range(80, 160))
+
+
 def test_mix_comes_near_its_targets(docs, empty):
     rows = mixing.queue(docs).collect()
     total = sum(r.size for r in rows)
