@@ -11,13 +11,16 @@ guarantee, and pays for more only where it must: first with the keys of every se
 one shingle, which also catch a single difference, and last with every shingle. Keys that two
 such sets need are the ones both of them file.
 
-Documents under a key are first compared with the one of them that comes first. Links join
-documents to components, and only documents under a key that are still apart after that are
-looked at again. So large groups of copies cost one comparison per document and key, not one
-per pair. What keeps unlike documents together under a key is a passage that many share. Such
-segments are then given up: the documents in question are filed under their rarest shingles
-instead, as many as a similar set can't do without. What is still apart under one of those
-is compared with the next document there, and what is left after that pair by pair.
+Documents under a key are compared with the one of them that comes first, and each document
+begins with the very first that it meets under any key. Links join documents to components, and
+only documents that are still apart from the first under a key are looked at again. So large
+groups of copies cost about one comparison per document, not one per pair. What keeps unlike
+documents together under a key is a passage that many share. Such segments are then given up:
+the documents in question are filed under their rarest shingles instead, as many as a similar
+set can't do without. Shingles of shared passages are told from rare ones by counting those of
+some documents; any order finds every link, a good one just lets fewer documents meet. What is
+still apart under a rare shingle is compared with the next document there, and what is left
+after that pair by pair.
 """
 
 from __future__ import annotations
@@ -118,11 +121,17 @@ def keys(bounds: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(out), np.concatenate(owner)
 
 
-def rare_keys(bounds: np.ndarray, grams: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def rare_keys(
+    bounds: np.ndarray, grams: np.ndarray, common: tuple[np.ndarray, np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
     """The rarest shingles of each set, one more than may be missing from a similar set, and
-    the number of the set. ``frequency`` counts shingles by their last bits."""
+    the number of the set. ``common`` has the common shingles, sorted, and their counts."""
     size = np.diff(bounds)
-    text, count = np.repeat(np.arange(len(size)), size), frequency[grams & np.uint64(len(frequency) - 1)]
+    text, count = np.repeat(np.arange(len(size)), size), np.zeros(len(grams), np.int64)
+    known, times = common
+    if len(known):
+        at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+        count = np.where(known[at] == grams, times[at], 0)
     order = np.lexsort((grams, count, text))
     place = np.arange(len(grams)) - np.repeat(bounds[:-1], size)
     chosen = place <= (size // 4)[text]
@@ -161,9 +170,12 @@ def _summaries(docs: DataFrame) -> DataFrame:
     return docs.select("row", "doc_id", "text").mapInArrow(run, "row long, doc_id long, n long, digest long, sketch binary")
 
 
-def _meetings(docs: DataFrame, parts: int, frequency: np.ndarray | None = None, bitmap: np.ndarray | None = None) -> DataFrame:
+def _meetings(
+    docs: DataFrame, parts: int, common: tuple[np.ndarray, np.ndarray] | None = None, bitmap: np.ndarray | None = None
+) -> DataFrame:
     """gid, pivot and row: the documents that share a key, and the first of them. The keys are
-    those of segments, or with ``frequency`` the rarest shingles. ``bitmap`` chooses documents.
+    those of segments, or with ``common`` the rarest shingles. ``bitmap`` chooses documents.
+    Documents that share several keys meet once.
 
     Keys travel packed: one value per batch of documents and part of the key space.
     """
@@ -173,7 +185,7 @@ def _meetings(docs: DataFrame, parts: int, frequency: np.ndarray | None = None,
             rows, found, owners, known = batch.column(0).to_numpy(), [], [], set()
             base = rows[0] >> 32 << 32
             for first, bounds, grams in shingle_sets(batch.column(1)):
-                key, owner = keys(bounds, grams) if frequency is None else rare_keys(bounds, grams, frequency)
+                key, owner = keys(bounds, grams) if common is None else rare_keys(bounds, grams, common)
                 # Copies within a batch file the same keys; the first one's are enough.
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams ^ np.uint64(99)), dtype=np.uint64)])
                 digest = (sums[bounds[1:]] - sums[bounds[:-1]]).tolist()
@@ -221,7 +233,7 @@ def _meetings(docs: DataFrame, parts: int, frequency: np.ndarray | None = None,
         return pa.table(dict(zip(("gid", "pivot", "row"), columns)))
 
     packed = docs.select("row", "text", _slot()).mapInArrow(file, "part long, base long, high binary, low binary, owner binary")
-    return packed.groupBy("part").applyInArrow(meet, "gid long, pivot long, row long")
+    return packed.groupBy("part").applyInArrow(meet, "gid long, pivot long, row long").distinct()
 
 
 def _possible(pairs: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -278,21 +290,29 @@ def _held(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray | None, inside:
         yield batch if bitmap is None else batch.filter(pa.array(((bitmap[at // 64] >> (at % 64)) & 1 == 1) == inside))
 
 
-def _frequency(docs: DataFrame, bitmap: np.ndarray, slots: int = 1 << 18) -> np.ndarray:
-    """How many shingles of the marked documents end in each value of their last bits."""
+def _common(docs: DataFrame, apart: DataFrame, share: int = 2, most: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, sorted, and counts of the commonest shingles among components that are ``apart``.
+
+    Counts the shingles of one component in ``share``, and returns those above some count, the
+    lowest for which there are ``most`` of them or fewer."""
+    some = apart.where((F.col("row") == F.col("component")) & (F.pmod(F.xxhash64("row", F.lit(1)), F.lit(share)) == 0))
+    bitmap = _marks(some.select("row").distinct())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(slots, np.int64)
         for batch in _held(batches, bitmap):
             for _, _, grams in shingle_sets(batch.column(0)):
-                total += np.bincount((grams & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["slot", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64))], ["gram"])
 
-    sums = docs.select("text", _slot()).mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    out = np.zeros(slots, np.int64)
-    out[sums["slot"].to_numpy(np.int64)] = sums["n"].to_numpy(np.int64)
-    return out
+    counts = docs.select("text", _slot()).mapInArrow(run, "gram long").groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
+    counts = saved(counts.where("n > 1"), "common-shingles")
+    tally = counts.groupBy("n").count().orderBy(F.desc("n")).toPandas()  # one row per different count
+    enough = tally["n"][tally["count"].cumsum() <= most]
+    if enough.empty:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    top = counts.where(F.col("n") >= int(enough.min())).toArrow()
+    gram, n = top["gram"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    order = np.argsort(gram)
+    return gram[order], n[order]
 
 
 def _links(pairs: DataFrame, docs: DataFrame, spread: int = 16) -> DataFrame:
@@ -362,14 +382,22 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _apart(met: DataFrame, found: DataFrame) -> DataFrame:
-    """The meetings of documents that aren't all in one component, with ``component``."""
+    """The meetings of documents that aren't all in one component, with ``component`` and
+    ``first``, the component of the pivot."""
     placed = met.join(found, "row", "left").withColumn("component", F.coalesce("component", "row"))
-    groups = placed.groupBy("gid").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-    return placed.join(groups.where("x != y").select("gid"), "gid", "left_semi")
+    groups = placed.groupBy("gid").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.min(F.struct("row", "component"))["component"].alias("first")
+    )
+    return placed.join(groups.where("x != y").select("gid", "first"), "gid")
+
 
+def _with_least(met: DataFrame) -> DataFrame:
+    """Every document with the first of all that it meets."""
+    return met.where("pivot != row").groupBy("row").agg(F.min("pivot").alias("a")).select("a", F.col("row").alias("b"))
 
-def _with_pivot(met: DataFrame) -> DataFrame:
-    return met.where("pivot != row").select(F.col("pivot").alias("a"), F.col("row").alias("b"))
+
+def _with_pivot(apart: DataFrame) -> DataFrame:
+    return apart.where("component != first").select(F.col("pivot").alias("a"), F.col("row").alias("b"))
 
 
 def _with_next(apart: DataFrame) -> DataFrame:
@@ -427,18 +455,24 @@ def _placed(docs: DataFrame) -> DataFrame:
     copies = some.groupBy("digest", "n").agg(F.min("row").alias("a")).join(some, ["digest", "n"])
     copies = copies.where("a != row").select("a", F.col("row").alias("b"))
 
-    pairs = saved(_possible(_with_pivot(met), some), "pairs")
+    pairs = saved(_possible(_with_least(met), some), "pairs")
     links = saved(_links(pairs, docs).unionByName(copies), "links")
     found = saved(components(links), "components")
 
+    def compare(pairs: DataFrame) -> None:
+        nonlocal links, found
+        pairs = saved(_possible(pairs, some), "pairs")
+        if not pairs.isEmpty() and not (more := saved(_links(pairs, docs), "links")).isEmpty():
+            links = links.unionByName(more)
+            found = saved(components(links), "components")
+
+    compare(_with_pivot(_apart(met, found)))
     apart = saved(_apart(met, found), "apart")
     if not apart.isEmpty():
         bitmap = _marks(apart.select("row"))
-        met = saved(_meetings(docs, parts, _frequency(docs, bitmap), bitmap), "meetings")
+        met = saved(_meetings(docs, parts, _common(docs, apart), bitmap), "meetings")
         for choose in (_with_pivot, _with_next, _all_pairs):
-            pairs = saved(_possible(choose(_apart(met, found)), some), "pairs")
-            links = saved(links.unionByName(_links(pairs, docs)), "links")
-            found = saved(components(links), "components")
+            compare(choose(_apart(met, found)))
 
     return summaries.join(found, "row", "left").select(
         "row", "doc_id", "n", F.coalesce("component", "row").alias("component")

@@ -103,6 +103,23 @@ def test_keys_meet_for_every_similar_pair():
                 assert set(key[owner == 0]) & set(key[owner == 1]), (size, lost)
 
 
+def test_documents_meet_once_however_many_keys_they_share(spark):
+    ship_library(spark)
+    text = prose(random.Random(4), 200)
+    two = spark.createDataFrame([(1, text), (2, text + " more")], "row long, text string").repartition(1)
+    met = [tuple(r) for r in near_duplicates._meetings(two, 8).collect()]
+    assert {r[1:] for r in met} == {(1, 1), (1, 2)}
+    assert len(met) == 2
+
+
+def test_a_shared_passage_is_no_rare_key():
+    rng = np.random.default_rng(5)
+    passage, own = (rng.integers(0, 2**63, n, np.uint64) for n in (60, 40))
+    common = np.sort(passage), np.full(60, 9)
+    key, _ = near_duplicates.rare_keys(np.array([0, 100]), np.sort(np.concatenate([passage, own])), common)
+    assert len(key) == 26 and set(key) <= set(own)
+
+
 def test_quality_counts(spark, docs, empty):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(30)], "doc_id long, quality int, toxic int")
     weights = quality.gram_weights(docs, quality.trusted_sample(labels), buckets=512)
