@@ -6,10 +6,12 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakeload.operators.catalog import read_back
+from lakeload.operators.catalog import LakeTable, read_back
 from lakeload.plans.txn_lake import LAKE_COLUMNS, TXN_LANDING_SCHEMA, stream_txn_upserts, txn_table
 from lakeload.session import new_checkpoint_dir
+from lakeload.streaming.incremental import BATCH_COLUMN, ReplaySafeAppend
 
 
 def _row(txn_id, updated_day, op, remark, landed_day, name):
@@ -54,3 +56,19 @@ def test_file_ordered_upserts(spark, scratch_dir, per_batch):
 
     stream_txn_upserts(spark, folder, table, checkpoint, per_batch)
     assert read_back(spark, table).count() == 2
+
+
+def test_appended_rows_of_one_task_are_written_by_many(spark, scratch_dir):
+    table = LakeTable(f"{scratch_dir}/spread", "spread", "test_spread", partition_by=(BATCH_COLUMN,))
+    rows = spark.range(0, 40_000, 1, 1).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "200k")
+        ReplaySafeAppend(table, "one")(rows, 0)
+        ReplaySafeAppend(table, "one")(rows, 0)  # a replay replaces its own rows
+    finally:
+        spark.conf.set(size, before)
+    stored = spark.read.parquet(table.path)
+    assert stored.select("id", "text").exceptAll(rows).isEmpty() and stored.count() == 40_000
+    assert max(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) < 30_000
