@@ -1,8 +1,10 @@
 """Streaming upserts of landed files: one upsert per file in landing order, whatever
 number of files a micro-batch takes, and a second run adds nothing."""
+import collections
 import datetime as dt
 import glob
 import os
+import random
 from decimal import Decimal
 
 import pytest
@@ -12,6 +14,7 @@ from lakeload.operators.catalog import LakeTable, read_back
 from lakeload.plans.txn_lake import LAKE_COLUMNS, TXN_LANDING_SCHEMA, stream_txn_upserts, txn_table
 from lakeload.session import new_checkpoint_dir
 from lakeload.streaming.incremental import BATCH_COLUMN, ReplaySafeAppend
+from lakeload.streaming.upserts import FileOrderedUpsertSink, GrowingLots, VersionHistorySink, quarantine_for
 
 
 def _row(txn_id, updated_day, op, remark, landed_day, name):
@@ -72,3 +75,50 @@ def test_appended_rows_of_one_task_are_written_by_many(spark, scratch_dir):
     stored = spark.read.parquet(table.path)
     assert stored.select("id", "text").exceptAll(rows).isEmpty() and stored.count() == 40_000
     assert max(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) < 30_000
+
+
+@pytest.mark.parametrize("history", [False])
+def test_lots_of_batches_end_like_single_ones(spark, scratch_dir, history):
+    """Made-up versions of five keys in eight micro-batches, stopped after the fifth was merged or
+    logged but not recorded, so that it comes again."""
+    rng = random.Random(4)
+    ddl = "id int, updated_at timestamp_ntz, op string, part string, landed_at timestamp_ntz, source_file string"
+    when = lambda n: dt.datetime(2024, 1, 1) + dt.timedelta(hours=n)
+    batches = [
+        spark.createDataFrame(
+            [(rng.choice([*range(5), None]), when(rng.randint(0, 9)), rng.choice("IUUD"), rng.choice("pq"), when(100 + n), f"f{n}") for _ in range(5)], ddl
+        ).coalesce(1)
+        for n in range(8)
+    ]
+
+    def sink_for(name):
+        table = LakeTable(f"{scratch_dir}/{name}", f"{name}_{history}", "lots_test", ("id",), ("updated_at",), ("part",), ("op",))
+        if history:
+            return VersionHistorySink(table, quarantine_for(table), name, F.col("op") == "D")
+        return FileOrderedUpsertSink(table, quarantine_for(table), name, F.col("op") == "D", ("landed_at", "source_file"))
+
+    single, merges = sink_for("single"), []
+    for number, batch in enumerate(batches):
+        single(batch, number)
+
+    def counting(sink):
+        def merge(df, number):
+            merges.append(number)
+            sink(df, number)
+
+        merge.table = sink.table
+        return merge
+
+    lots = GrowingLots(counting(sink_for("lots")), "lots")
+    for number in range(5):
+        lots(batches[number], number)
+    lots = GrowingLots(counting(sink_for("lots")), "lots")  # a new run
+    for number in range(4, 8):
+        lots(batches[number], number)
+    lots.merge(spark)
+    lots.merge(spark)  # nothing is left to merge
+    assert len(merges) < 5
+    rows = lambda table: collections.Counter(map(tuple, read_back(spark, table).collect()))
+    assert rows(lots.sink.table) == rows(single.table)
+    nulls = lambda table: collections.Counter(tuple(r)[1:6] for r in read_back(spark, quarantine_for(table)).collect())
+    assert nulls(lots.sink.table) == nulls(single.table) != {}
