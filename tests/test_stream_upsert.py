@@ -77,7 +77,7 @@ def test_appended_rows_of_one_task_are_written_by_many(spark, scratch_dir):
     assert max(r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()) < 30_000
 
 
-@pytest.mark.parametrize("history", [False])
+@pytest.mark.parametrize("history", [False, True])
 def test_lots_of_batches_end_like_single_ones(spark, scratch_dir, history):
     """Made-up versions of five keys in eight micro-batches, stopped after the fifth was merged or
     logged but not recorded, so that it comes again."""
