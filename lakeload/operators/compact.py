@@ -19,27 +19,20 @@ def data_files(spark: SparkSession, table: LakeTable, schema: StructType) -> Dat
     return rows.groupBy(*table.partition_by, F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def compact(spark: SparkSession, table: LakeTable, max_rows: int = 500_000, publish: bool = True) -> list[dict]:
-    """Rewrite each partition that has a file of more than ``max_rows`` rows, or more than one
-    with less than half as many, and return those partitions.
+def deal_rows(spark: SparkSession, table: LakeTable, schema: StructType, max_rows: int) -> tuple[list[dict], int, DataFrame | None]:
+    """The partitions to rewrite, the number of their new files, and their rows with the number of
+    the file that each is to end up in.
 
-    Its rows keep their order and are dealt evenly over as few files as ``max_rows`` allows, so a
-    second run finds nothing to do. A row's file follows from the rows before it: those of earlier
-    files, which are counted, and its place in its own. The new content is staged with a plan
-    before it replaces the old, so an interrupted run is finished by the next write or compaction.
+    A row's file follows from the rows before it: those of earlier files, which are counted, and its
+    place in its own.
     """
-    finish_pending_publishes(spark, table)
-    schema, parts = current_schema(spark, table), list(table.partition_by)
-    if schema is None:
-        return []
-    if not parts:
-        raise ValueError("only partitioned tables are compacted")
+    parts = list(table.partition_by)
     files = data_files(spark, table, schema)
     small = F.count_if(F.col("n") < max_rows / 2)
     loose = files.groupBy(*parts).agg(F.sum("n").alias("rows"), small.alias("small"), F.max("n").alias("largest"))
     loose = loose.where((F.col("small") > 1) | (F.col("largest") > max_rows)).orderBy(*parts).collect()
     if not loose:
-        return []
+        return [], 0, None
     affected = [{p: r[p] for p in parts} for r in loose]
 
     # Each partition gets the next numbers for its files; one row per partition.
@@ -55,12 +48,33 @@ def compact(spark: SparkSession, table: LakeTable, max_rows: int = 500_000, publ
 
     rows = spark.read.schema(schema).option("basePath", table.path).parquet(table.path).where(_partition_filter(affected, parts))
     rows = rows.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
-    rows = rows.join(before.select(F.col("file").alias("_file"), "_before"), "_file")
+    # One row per data file; sending it to every task saves shuffling the rows.
+    rows = rows.join(F.broadcast(before.select(F.col("file").alias("_file"), "_before")), "_file")
     same = [F.col(f"r.{p}").eqNullSafe(F.col(f"p.{p}")) for p in parts]
     place = F.floor((F.col("_before") + F.col("_index")) * F.col("_count") / F.col("_rows")) + F.col("_first")
     numbered = rows.alias("r").join(F.broadcast(places.alias("p")), same).select(
         *[F.col(f"r.{f.name}") for f in schema.fields], place.cast("int").alias(FILE_NUMBER)
     )
+    return affected, total, numbered
+
+
+def compact(spark: SparkSession, table: LakeTable, max_rows: int = 500_000, publish: bool = True) -> list[dict]:
+    """Rewrite each partition that has a file of more than ``max_rows`` rows, or more than one
+    with less than half as many, and return those partitions.
+
+    Its rows keep their order and are dealt evenly over as few files as ``max_rows`` allows, so a
+    second run finds nothing to do. The new content is staged with a plan before it replaces the
+    old, so an interrupted run is finished by the next write or compaction.
+    """
+    finish_pending_publishes(spark, table)
+    schema, parts = current_schema(spark, table), list(table.partition_by)
+    if schema is None:
+        return []
+    if not parts:
+        raise ValueError("only partitioned tables are compacted")
+    affected, total, numbered = deal_rows(spark, table, schema, max_rows)
+    if not affected:
+        return []
     stage = _stage_dir(table)
     numbered.write.partitionBy(*parts).parquet(f"{stage}/data")
     plan = {"schema": json.loads(schema.json()), "affected": affected, "emptied": [], "files": total}

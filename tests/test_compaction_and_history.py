@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lakeload.operators.asof import totals_as_of
 from lakeload.operators.catalog import LakeTable, catalog_sync
-from lakeload.operators.compact import compact, data_files
+from lakeload.operators.compact import compact, data_files, deal_rows
+from lakeload.operators.writes import write_insert
 from lakeload.streaming.upserts import VersionHistorySink, quarantine_for
 
 
@@ -32,6 +33,39 @@ def test_compaction_keeps_rows_and_can_be_finished(spark, scratch_dir):
     assert collections.Counter((r.id, r.p) for r in spark.table(table.qualified).collect()) == collections.Counter(rows + [(7, "calm")])
 
 
+def stages_of(spark, work) -> list[int]:
+    """How many stages each Spark job of some work has."""
+    group, tracker = f"stages-{random.random()}", spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return [len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group)]
+
+
+def test_rows_are_not_shuffled_without_need(spark, scratch_dir):
+    """Compaction finds each row's place without a shuffle, even where Spark doesn't know that the
+    list of files is short. Rows of a partitioned table are copied without one."""
+    table = LakeTable(f"{scratch_dir}/t", "dealt", "compact_test_db", partition_by=("p",))
+    rows = spark.range(400).selectExpr("id", "CAST(id % 3 AS string) AS p")
+    rows.repartition(5).write.partitionBy("p").parquet(table.path)
+    catalog_sync(spark, table, rows.schema)
+    schema, limit = spark.table(table.qualified).schema, "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    try:
+        spark.conf.set(limit, "-1")
+        _, _, dealt = deal_rows(spark, table, schema, 100)
+        plan = dealt._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+    copy = LakeTable(f"{scratch_dir}/copy", "copied", "compact_test_db", partition_by=("p",))
+    stages = stages_of(spark, lambda: write_insert(spark.table(table.qualified), copy, laid_out=True))
+    assert stages and set(stages) == {1}
+    assert spark.table(copy.qualified).exceptAll(spark.table(table.qualified)).isEmpty() and spark.table(copy.qualified).count() == 400
+
+
 def test_totals_as_of_every_date(spark):
     rng = random.Random(2)
     days = [dt.date(2024, 1, 1) + dt.timedelta(days=3 * i) for i in range(37)]
